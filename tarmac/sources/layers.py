@@ -64,12 +64,15 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Stored Silver with ``year`` recovered from the folder names (last column).
 
-    A missing folder (nothing stored yet) reads as an empty table.
+    The schema comes from the stored files, so Silver built from rows
+    without an archive time has no ``ingested_at``. When nothing has been
+    stored yet (an empty first batch writes no files) the declared schema
+    gives an empty table instead of a schema-inference error.
     """
     try:
-        return read_table_at(spark, path, STORED_SILVER_SCHEMA)
+        return spark.read.parquet(path)
     except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
+        if "UNABLE_TO_INFER_SCHEMA" not in str(err) and "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], STORED_SILVER_SCHEMA)
 
