@@ -12,6 +12,7 @@ from tarmac.operators import breakdowns as b
 from tarmac.operators import services as s
 from tarmac.operators.enrich import enrich
 from tarmac.operators.kpis import cause_mix, flight_weighted_kpis
+from tarmac.plans import sqltext as q
 from tarmac.sources.tables import arrival_stats
 
 
@@ -133,3 +134,160 @@ def airport_delay_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cancellation_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose cancellation rate is far above their series' history."""
     return s.cancellation_anomalies(silver_rows(spark, tables_dir))
+
+
+# Reference SQL: each statement restates the query above it over the input
+# tables; the test suite runs it on DuckDB and compares results.
+
+CARRIER_YEAR_KPIS_SQL = q.with_silver(f"""
+SELECT carrier, carrier_name, year, {q.kpi_select()}
+FROM silver GROUP BY carrier, carrier_name, year""")
+
+CARRIER_AIRPORT_KPIS_SQL = q.with_silver(f"""
+SELECT carrier, airport, {q.kpi_select()}, count(*) AS silver_rows
+FROM silver GROUP BY carrier, airport""")
+
+MONTHLY_KPIS_SQL = q.with_silver(f"""
+SELECT year, month, {q.kpi_select()} FROM silver GROUP BY year, month""")
+
+CALENDAR_MONTH_SEASONALITY_SQL = q.with_silver(f"""
+SELECT month, {q.kpi_select()}, count(DISTINCT year) AS years_seen FROM silver GROUP BY month""")
+
+CARRIER_RANK_BY_YEAR_SQL = q.with_silver(f"""
+SELECT year, carrier, carrier_name, avg_delay_per_flight,
+       CAST(rank() OVER (PARTITION BY year ORDER BY avg_delay_per_flight) AS INTEGER) AS performance_rank
+FROM (SELECT carrier, carrier_name, year, {q.exact_mean('avg_delay_per_flight')} AS avg_delay_per_flight
+      FROM silver GROUP BY carrier, carrier_name, year) AS k""")
+
+AIRPORT_RANK_BY_YEAR_SQL = q.with_silver(f"""
+SELECT *, CAST(dense_rank() OVER (PARTITION BY year ORDER BY avg_delay_per_flight DESC) AS INTEGER) AS delay_rank
+FROM (SELECT year, airport, airport_name, {q.kpi_select()}
+      FROM silver GROUP BY year, airport, airport_name HAVING sum(arr_flights) >= 5000) AS k""")
+
+CARRIER_YOY_TRENDS_SQL = q.with_silver(f"""
+SELECT carrier, year, avg_delay_per_flight, avg_on_time_pct,
+       {q.r2(q.div('avg_delay_per_flight - p_d', 'p_d') + ' * 100')} AS yoy_delay_change_pct,
+       {q.r2('avg_on_time_pct - p_o')} AS yoy_on_time_change
+FROM (SELECT *, lag(avg_delay_per_flight) OVER (PARTITION BY carrier ORDER BY year) AS p_d,
+             lag(avg_on_time_pct) OVER (PARTITION BY carrier ORDER BY year) AS p_o
+      FROM (SELECT carrier, year, {q.exact_mean('avg_delay_per_flight')} AS avg_delay_per_flight,
+                   {q.exact_mean('on_time_pct')} AS avg_on_time_pct
+            FROM silver WHERE carrier IS NOT NULL AND year IS NOT NULL GROUP BY carrier, year) AS y) AS t""")
+
+FLIGHT_WEIGHTED_CARRIER_KPIS_SQL = q.with_silver(f"""
+SELECT carrier, {q.r0('F')} AS total_flights, {q.r2(q.div('M', 'F'))} AS delay_per_flight,
+       {q.r2(q.div('F - D15', 'F') + ' * 100')} AS on_time_pct, {q.r2(q.div('X', 'F') + ' * 100')} AS cancellation_rate
+FROM (SELECT carrier, sum(arr_flights) AS F, sum(arr_del15) AS D15, sum(arr_cancelled) AS X, sum(arr_delay) AS M
+      FROM silver GROUP BY carrier) AS s""")
+
+AIRPORT_CAUSE_MIX_SQL = q.with_silver(f"SELECT airport, {q.cause_mix_select()} FROM silver GROUP BY airport")
+
+YEARLY_CAUSE_MIX_SQL = q.with_silver(f"SELECT year, {q.cause_mix_select()} FROM silver GROUP BY year")
+
+DOMINANT_CAUSE_COUNTS_SQL = q.with_silver(f"""
+SELECT carrier, dominant_cause, rows, {q.r2('rows / sum(rows) OVER (PARTITION BY carrier) * 100')} AS share_pct
+FROM (SELECT carrier, dominant_cause, count(*) AS rows FROM silver GROUP BY carrier, dominant_cause) AS c""")
+
+DELAY_CATEGORY_BY_YEAR_SQL = q.with_silver(f"""
+SELECT year, delay_category, rows, flights, {q.r2('rows / sum(rows) OVER (PARTITION BY year) * 100')} AS row_share_pct
+FROM (SELECT year, delay_category, count(*) AS rows, {q.r0('sum(arr_flights)')} AS flights
+      FROM silver GROUP BY year, delay_category) AS c""")
+
+_CALENDAR = "year IS NOT NULL AND carrier IS NOT NULL AND airport IS NOT NULL AND month BETWEEN 1 AND 12"
+
+CARRIER_MARKET_SHARE_SQL = q.with_silver(f"""
+SELECT airport, year, carrier, {q.r0('f')} AS flights,
+       {q.r2('f / sum(f) OVER (PARTITION BY airport, year) * 100')} AS share_pct,
+       CAST(rank() OVER (PARTITION BY airport, year ORDER BY f DESC) AS INTEGER) AS share_rank
+FROM (SELECT airport, year, carrier, sum(arr_flights) AS f FROM silver WHERE {_CALENDAR}
+      GROUP BY airport, year, carrier) AS s""")
+
+ROLLING_TWELVE_MONTH_DELAY_SQL = q.with_silver(f"""
+SELECT carrier, year, month, {q.r0('wf')} AS window_flights, {q.r2(q.div('wm', 'wf'))} AS delay_per_flight,
+       CAST(wn AS INTEGER) AS months_in_window
+FROM (SELECT carrier, year, month,
+             sum(f) OVER w AS wf, sum(m) OVER w AS wm, count(*) OVER w AS wn
+      FROM (SELECT carrier, year, month, year * 12 + month - 1 AS i, sum(arr_flights) AS f, sum(arr_delay) AS m
+            FROM silver WHERE {_CALENDAR} GROUP BY carrier, year, month) AS s
+      WINDOW w AS (PARTITION BY carrier ORDER BY i RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)) AS t""")
+
+_REPORTED = f"""reported AS (SELECT DISTINCT carrier, airport, year * 12 + month - 1 AS i
+  FROM arrival_stats WHERE {_CALENDAR})"""
+
+ROUTE_SERVICE_SPANS_SQL = f"""WITH {_REPORTED}
+SELECT carrier, airport,
+       CAST((min(i) // 12) * 100 + min(i) % 12 + 1 AS INTEGER) AS first_month,
+       CAST((max(i) // 12) * 100 + max(i) % 12 + 1 AS INTEGER) AS last_month,
+       CAST(count(*) AS INTEGER) AS months_reported,
+       CAST(max(i) - min(i) + 1 - count(*) AS INTEGER) AS months_missing
+FROM reported GROUP BY carrier, airport"""
+
+MISSING_SERVICE_MONTHS_SQL = f"""WITH {_REPORTED},
+spans AS (SELECT carrier, airport, min(i) AS lo, max(i) AS hi FROM reported GROUP BY carrier, airport),
+inside AS (SELECT carrier, airport, unnest(range(lo + 1, hi)) AS i FROM spans)
+SELECT carrier, airport, CAST(i // 12 AS INTEGER) AS year, CAST(i % 12 + 1 AS INTEGER) AS month
+FROM inside WHERE NOT EXISTS (
+  SELECT 1 FROM reported r WHERE r.carrier = inside.carrier AND r.airport = inside.airport AND r.i = inside.i)"""
+
+ROUTES_ADDED_DROPPED_SQL = q.with_silver(f"""
+, active AS (SELECT DISTINCT carrier, airport, year FROM silver WHERE {_CALENDAR}),
+years AS (SELECT unnest(range(min(year), max(year) + 1)) AS year FROM active)
+SELECT y.year,
+  (SELECT count(*) FROM active a WHERE a.year = y.year) AS active,
+  (SELECT count(*) FROM active a WHERE a.year = y.year AND NOT EXISTS (
+     SELECT 1 FROM active b WHERE b.carrier = a.carrier AND b.airport = a.airport AND b.year = y.year - 1)) AS added,
+  (SELECT count(*) FROM active a WHERE a.year = y.year - 1 AND NOT EXISTS (
+     SELECT 1 FROM active b WHERE b.carrier = a.carrier AND b.airport = a.airport AND b.year = y.year)) AS dropped
+FROM years y""").replace("\n, active AS", ",\nactive AS")
+
+CANCELLATION_HOTSPOTS_SQL = q.with_silver("""
+SELECT year, month, carrier, airport, arr_flights, arr_cancelled, cancellation_rate
+FROM silver WHERE arr_flights >= 100
+ORDER BY cancellation_rate DESC, year NULLS FIRST, month NULLS FIRST, carrier NULLS FIRST,
+         airport NULLS FIRST, arr_cancelled DESC
+LIMIT 10""")
+
+WORST_MONTH_PER_CARRIER_SQL = q.with_silver(f"""
+SELECT carrier, year, month, {q.r2('dpf')} AS delay_per_flight, {q.r0('f')} AS flights
+FROM (SELECT *, row_number() OVER (PARTITION BY carrier ORDER BY dpf DESC, year, month) AS rn
+      FROM (SELECT carrier, year, month, sum(arr_flights) AS f, sum(arr_delay) / sum(arr_flights) AS dpf
+            FROM silver WHERE {_CALENDAR} GROUP BY carrier, year, month) AS m) AS r
+WHERE rn = 1""")
+
+OVERALL_CAUSE_TOTALS_SQL = q.with_silver(
+    ",\ntotals AS (SELECT "
+    + ", ".join(
+        f"sum(coalesce({c}, 0)) AS m_{i}, count(*) FILTER (WHERE dominant_cause = '{label}') AS d_{i}"
+        for i, (label, c) in enumerate(
+            [("Late Aircraft", "late_aircraft_delay"), ("Carrier", "carrier_delay"), ("NAS", "nas_delay"),
+             ("Weather", "weather_delay"), ("Security", "security_delay")]
+        )
+    )
+    + " FROM silver)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{label}' AS cause, {q.r0(f'm_{i}')} AS minutes, "
+        f"{q.r2(q.div(f'm_{i}', 'm_0 + m_1 + m_2 + m_3 + m_4') + ' * 100')} AS share_pct, d_{i} AS dominant_rows FROM totals"
+        for i, label in enumerate(["Late Aircraft", "Carrier", "NAS", "Weather", "Security"])
+    )
+)
+
+CARRIER_DELAY_TREND_SLOPE_SQL = q.with_silver("""
+SELECT carrier, CAST(count(*) AS INTEGER) AS years,
+       CASE WHEN count(*) >= 2 THEN regr_slope(y, year) END AS slope
+FROM (SELECT carrier, year, sum(arr_delay) / sum(arr_flights) AS y
+      FROM silver WHERE carrier IS NOT NULL AND year IS NOT NULL GROUP BY carrier, year) AS t
+GROUP BY carrier""")
+
+AIRPORT_DELAY_PERCENTILE_SQL = q.with_silver(f"""
+SELECT year, airport, {q.r0('f')} AS flights, {q.r2('dpf')} AS delay_per_flight,
+       percent_rank() OVER (PARTITION BY year ORDER BY dpf) AS pct_rank
+FROM (SELECT year, airport, sum(arr_flights) AS f, sum(arr_delay) / sum(arr_flights) AS dpf
+      FROM silver WHERE airport IS NOT NULL AND year IS NOT NULL GROUP BY year, airport) AS t""")
+
+CANCELLATION_ANOMALIES_SQL = q.with_silver(f"""
+SELECT s.carrier, s.airport, s.year, s.month, s.cancellation_rate, {q.r2('(s.cancellation_rate - m) / sd')} AS z
+FROM silver s JOIN (SELECT carrier, airport, avg(cancellation_rate) AS m, stddev_pop(cancellation_rate) AS sd
+                    FROM silver WHERE carrier IS NOT NULL AND airport IS NOT NULL
+                    GROUP BY carrier, airport HAVING count(*) >= 12) AS st
+  ON s.carrier = st.carrier AND s.airport = st.airport
+WHERE sd > 0 AND s.cancellation_rate > m + 3 * sd""")

@@ -94,3 +94,8 @@ def cause_mix_select() -> str:
     {exact_mean('pct_nas_delay')} AS avg_pct_nas,
     {exact_mean('pct_late_aircraft_delay')} AS avg_pct_late_aircraft,
     {exact_remainder(shares)} AS avg_pct_security"""
+
+
+def with_silver(body: str, source: str = "arrival_stats") -> str:
+    """A statement over ``silver`` rows derived from ``source``."""
+    return f"WITH silver AS {silver_sql(source)}\n{body}"
