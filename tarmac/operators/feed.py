@@ -54,7 +54,7 @@ def upsert(target: DataFrame, source: DataFrame) -> DataFrame:
     otherwise a shuffle join that adaptive execution splits on skew.
     """
     keys = source.select(*GRAIN_COLUMNS)
-    kept = target.select(*STAT_COLUMNS).join(keys, GRAIN_COLUMNS, "left_anti")
+    kept = target.select(*STAT_COLUMNS).join(keys, GRAIN_COLUMNS, "left_anti").select(*STAT_COLUMNS)
     return kept.withColumn("origin", F.lit("stats")).unionByName(
         source.select(*STAT_COLUMNS).withColumn("origin", F.lit("feed"))
     )

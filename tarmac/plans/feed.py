@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import feed as fo
 from tarmac.operators.enrich import enrich
+from tarmac.plans import sqltext as q
 from tarmac.plans.gold import airline_performance
 from tarmac.sources.layers import write_table
 from tarmac.sources.tables import arrival_feed, arrival_stats
@@ -96,3 +97,63 @@ def revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reporting month: delivery lag after month end and late deliveries."""
     return fo.delivery_lag(arrival_feed(spark, tables_dir))
+
+
+# Reference SQL: each statement restates the query above it over the input
+# tables; the test suite runs it on DuckDB and compares results.
+
+FEED_LATEST_VERSIONS_SQL = f"SELECT * FROM {q.LATEST_VERSIONS} AS lv"
+
+_MERGED = f"""merged AS (
+  SELECT {q.STAT_LIST}, 'stats' AS origin FROM arrival_stats t WHERE NOT EXISTS (
+    SELECT 1 FROM {q.LATEST_VERSIONS} AS c
+    WHERE c.year = t.year AND c.month = t.month AND c.carrier = t.carrier AND c.airport = t.airport)
+  UNION ALL
+  SELECT {q.STAT_LIST}, 'feed' AS origin FROM {q.LATEST_VERSIONS} AS s)"""
+
+STATS_UPSERT_MERGE_SQL = f"WITH {_MERGED} SELECT * FROM merged"
+
+MERGED_AIRLINE_PERFORMANCE_SQL = f"""WITH {_MERGED}, silver AS {q.silver_sql('merged')}
+SELECT carrier, carrier_name, total_flights, total_delay_mins, total_cancellations,
+       avg_delay_per_flight, avg_on_time_pct, avg_cancellation_rate,
+       CAST(rank() OVER (ORDER BY avg_delay_per_flight) AS INTEGER) AS performance_rank
+FROM (SELECT carrier, carrier_name, {q.kpi_select()} FROM silver GROUP BY carrier, carrier_name) AS k"""
+
+INCREMENTAL_FEED_LOAD_SQL = f"""WITH fresh AS (
+  SELECT * FROM {q.FEED_RECORDS} AS r WHERE delivered_at > TIMESTAMPTZ '2023-07-01 00:00:00+00'),
+silver AS {q.silver_sql('fresh', carry=('feed_id', 'delivered_at'))}
+SELECT feed_id, delivered_at, year, month, carrier, airport, arr_flights, avg_delay_per_flight, delay_category
+FROM silver"""
+
+FEED_DUPLICATE_REPORT_SQL = """
+SELECT file_name, count(*) AS records, count(DISTINCT feed_id) AS distinct_ids,
+       count(*) - count(DISTINCT feed_id) AS resent_copies
+FROM arrival_feed GROUP BY file_name"""
+
+REVISION_IMPACT_SQL = f"""
+WITH ranked AS (
+  SELECT carrier, year,
+         row_number() OVER (PARTITION BY year, month, carrier, airport ORDER BY delivered_at, feed_id) AS rf,
+         row_number() OVER (PARTITION BY year, month, carrier, airport ORDER BY delivered_at DESC, feed_id DESC) AS rc,
+         count(*) OVER (PARTITION BY year, month, carrier, airport) AS n,
+         CASE WHEN arr_flights IS NULL OR isnan(arr_flights) THEN 0 ELSE arr_flights END AS f,
+         CASE WHEN arr_delay IS NULL OR isnan(arr_delay) THEN 0 ELSE arr_delay END AS d
+  FROM {q.FEED_RECORDS} AS r WHERE {q.GRAIN_NOT_NULL})
+SELECT carrier, year, count(*) FILTER (WHERE rc = 1) AS restated_grains,
+       sum(CASE WHEN rc = 1 THEN f WHEN rf = 1 THEN -f ELSE 0 END) AS flights_change,
+       sum(CASE WHEN rc = 1 THEN d WHEN rf = 1 THEN -d ELSE 0 END) AS delay_change
+FROM ranked WHERE n >= 2 GROUP BY carrier, year"""
+
+FEED_DELIVERY_LAG_SQL = f"""
+WITH lags AS (
+  SELECT year, month,
+         CAST(floor((epoch_us(delivered_at) - epoch_us(make_timestamp(
+             year + CASE WHEN month = 12 THEN 1 ELSE 0 END, CASE WHEN month = 12 THEN 1 ELSE month + 1 END,
+             1, 0, 0, 0))) / 86400000000) AS BIGINT) AS lag
+  FROM {q.FEED_RECORDS} AS r WHERE year IS NOT NULL AND month BETWEEN 1 AND 12),
+ordered AS (SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY lag) AS pos,
+                   count(*) OVER (PARTITION BY year, month) AS n FROM lags)
+SELECT year, month, count(*) AS records, min(lag) AS min_lag_days,
+       max(lag) FILTER (WHERE pos = (n + 1) // 2) AS median_lag_days,
+       max(lag) AS max_lag_days, count(*) FILTER (WHERE lag > 60) AS late_records
+FROM ordered GROUP BY year, month"""

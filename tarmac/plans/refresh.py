@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.cleaning import filter_accounting as _filter_accounting
 from tarmac.plans import jobs
+from tarmac.plans import sqltext as q
 from tarmac.schemas import DERIVED_COLUMNS, STAT_COLUMNS
 from tarmac.sources.layers import layer_summary, read_bronze, read_silver_years, write_year_partitions
 from tarmac.sources.tables import arrival_csv_lines, arrival_feed, arrival_stats
@@ -113,3 +114,25 @@ def sample_rows(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     paths = layer_paths(new_run_dir(spark, "sample"))
     jobs.run_bronze(arrival_csv_lines(spark, tables_dir), paths["bronze"])
     return read_bronze(spark, paths["bronze"]).select(*STAT_COLUMNS).limit(int(k))
+
+
+# Reference SQL: each statement restates the query above it over the input
+# tables; the test suite runs it on DuckDB and compares results.
+
+FILTER_ACCOUNTING_SQL = """
+SELECT count(*) AS rows_before,
+       count(*) FILTER (WHERE arr_flights > 0 AND NOT isnan(arr_flights)) AS rows_after,
+       count(*) - count(*) FILTER (WHERE arr_flights > 0 AND NOT isnan(arr_flights)) AS rows_removed
+FROM arrival_stats"""
+
+_SILVER_COLUMNS = ", ".join(STAT_COLUMNS + DERIVED_COLUMNS)
+
+SILVER_YEAR_SLICE_SQL = q.with_silver(f"SELECT {_SILVER_COLUMNS} FROM silver WHERE year IN (2019, 2021)")
+
+SILVER_YEAR_RELOAD_SQL = f"""
+WITH old AS {q.silver_sql('arrival_stats')}, batch AS {q.silver_sql('arrival_feed')},
+kept AS (SELECT * FROM old WHERE NOT EXISTS (
+  SELECT 1 FROM batch b WHERE b.year IS NOT DISTINCT FROM old.year)),
+stored AS (SELECT * FROM kept UNION ALL SELECT * FROM batch)
+SELECT year, month, carrier, airport, arr_flights, arr_delay, avg_delay_per_flight, delay_category, dominant_cause
+FROM stored"""

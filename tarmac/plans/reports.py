@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.ranking import top_k
 from tarmac.plans import gold
+from tarmac.plans import sqltext as q
 from tarmac.plans.analytics import silver_rows
 
 
@@ -65,3 +66,35 @@ def trend_summary(spark: SparkSession, tables_dir: str, k: int = 11) -> DataFram
     trends = gold.yearly_trends(silver_rows(spark, tables_dir))
     cols = ["year", "total_flights", "avg_delay_per_flight", "avg_on_time_pct", "yoy_delay_change_pct", "yoy_on_time_change"]
     return top_k(trends, [_asc("year")], k, cols)
+
+
+# Reference SQL: each statement restates the query above it over the input
+# tables; the test suite runs it on DuckDB and compares results.
+
+WORST_RECORDS_SQL = q.with_silver("""
+SELECT carrier_name, airport, month, arr_flights, avg_delay_per_flight, delay_category, dominant_cause,
+       pct_carrier_delay, pct_weather_delay, pct_late_aircraft_delay
+FROM silver
+ORDER BY avg_delay_per_flight DESC, year NULLS FIRST, month NULLS FIRST, carrier NULLS FIRST,
+         airport NULLS FIRST, arr_flights NULLS FIRST
+LIMIT 5""")
+
+TOP_CARRIERS_SQL = f"""
+SELECT performance_rank, carrier_name, avg_delay_per_flight, avg_on_time_pct, avg_cancellation_rate, total_flights
+FROM ({gold.AIRLINE_PERFORMANCE_SQL}) AS r
+ORDER BY performance_rank, carrier NULLS FIRST, carrier_name NULLS FIRST LIMIT 21"""
+
+TOP_CAUSE_MIX_SQL = f"""
+SELECT * FROM ({gold.DELAY_CAUSES_SQL}) AS c ORDER BY total_delay_mins DESC, carrier_name NULLS FIRST LIMIT 21"""
+
+WORST_AIRPORTS_SQL = f"""
+SELECT delay_rank, airport, airport_name, avg_delay_per_flight, avg_on_time_pct, total_flights
+FROM ({gold.AIRPORT_RANKINGS_SQL}) AS r ORDER BY delay_rank, airport NULLS FIRST, airport_name NULLS FIRST LIMIT 20"""
+
+BEST_AIRPORTS_SQL = f"""
+SELECT delay_rank, airport, airport_name, avg_delay_per_flight, avg_on_time_pct
+FROM ({gold.AIRPORT_RANKINGS_SQL}) AS r ORDER BY delay_rank DESC, airport NULLS FIRST, airport_name NULLS FIRST LIMIT 10"""
+
+TREND_SUMMARY_SQL = f"""
+SELECT year, total_flights, avg_delay_per_flight, avg_on_time_pct, yoy_delay_change_pct, yoy_on_time_change
+FROM ({gold.YEARLY_TRENDS_SQL}) AS t ORDER BY year NULLS FIRST LIMIT 11"""

@@ -51,9 +51,12 @@ def _share(c: str) -> str:
     return f"CASE WHEN arr_delay > 0 THEN {r2(div(c, 'arr_delay') + ' * 100')} ELSE 0.0 END"
 
 
-def silver_sql(source: str = "arrival_stats") -> str:
-    """Silver rows (without the processing time) from a raw-row relation."""
-    keys = ", ".join(KEY_COLUMNS)
+def silver_sql(source: str = "arrival_stats", carry: tuple[str, ...] = ()) -> str:
+    """Silver rows (without the processing time) from a raw-row relation.
+
+    ``carry`` names extra source columns passed through unchanged.
+    """
+    keys = ", ".join(list(carry) + KEY_COLUMNS)
     filled = ",\n    ".join(_filled(c) for c in MEASURE_COLUMNS)
     top = "greatest(late_aircraft_delay, carrier_delay, nas_delay, weather_delay, security_delay)"
     mean_delay = r2(div("arr_delay", "arr_flights"))
@@ -96,6 +99,19 @@ def cause_mix_select() -> str:
     {exact_remainder(shares)} AS avg_pct_security"""
 
 
-def with_silver(body: str, source: str = "arrival_stats") -> str:
+def with_silver(body: str, source: str = "arrival_stats", carry: tuple[str, ...] = ()) -> str:
     """A statement over ``silver`` rows derived from ``source``."""
-    return f"WITH silver AS {silver_sql(source)}\n{body}"
+    return f"WITH silver AS {silver_sql(source, carry)}\n{body}"
+
+
+STAT_LIST = ", ".join(KEY_COLUMNS + MEASURE_COLUMNS)
+GRAIN_NOT_NULL = "year IS NOT NULL AND month IS NOT NULL AND carrier IS NOT NULL AND airport IS NOT NULL"
+
+# Distinct delivery records (copies of a record are identical).
+FEED_RECORDS = "(SELECT DISTINCT ON (feed_id) * FROM arrival_feed)"
+
+LATEST_VERSIONS = f"""(SELECT feed_id, delivered_at, {STAT_LIST}, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, month, carrier, airport
+                                ORDER BY delivered_at DESC, feed_id DESC) AS rn,
+         count(*) OVER (PARTITION BY year, month, carrier, airport) AS versions
+  FROM {FEED_RECORDS} AS r WHERE {GRAIN_NOT_NULL}) AS v WHERE rn = 1)"""
