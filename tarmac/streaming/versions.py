@@ -1,0 +1,114 @@
+"""Current version of each carrier-airport-month, as a stream of deltas.
+
+A grain's current record is the one delivered last (ties to the larger id).
+The operator keeps, per grain, the current record's delivery time, id and
+contribution in the state store. When a newer record arrives it emits a
+retraction of the old contribution and an insertion of the new one, so any
+sum over the emitted deltas equals the sum over current records only, however
+late or out of order restatements arrive. Re-sent copies tie with the stored
+record and emit nothing.
+
+The per-grain step is custom stateful logic, so it runs as
+``applyInPandasWithState``: records reach Python in Arrow batches grouped by
+grain, never one at a time.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tarmac.operators.cleaning import active_rows
+from tarmac.schemas import GRAIN_COLUMNS
+
+# Ship this module's functions to executors by value, so Python workers do
+# not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+DELTA_SCHEMA = (
+    "year int, month int, carrier string, airport string, "
+    "delta_grains long, delta_flights double, delta_delay double"
+)
+_STATE_SCHEMA = "at_us long, feed_id long, kept boolean, flights double, delay double"
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def _measure(c: str):
+    return F.when(F.col(c).isNull() | F.isnan(c), F.lit(0.0)).otherwise(F.col(c))
+
+
+def _prepared(stream: DataFrame, close_after_days: int | None) -> DataFrame:
+    cond = None
+    for c in GRAIN_COLUMNS:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    rows = stream.where(cond).select(
+        *GRAIN_COLUMNS,
+        "delivered_at",
+        F.unix_micros("delivered_at").alias("at_us"),
+        "feed_id",
+        F.coalesce(active_rows(), F.lit(False)).alias("kept"),
+        _measure("arr_flights").alias("flights"),
+        _measure("arr_delay").alias("delay"),
+    )
+    if close_after_days is None:
+        return rows
+    month_end = F.make_timestamp(
+        F.col("year") + F.when(F.col("month") == 12, 1).otherwise(0),
+        F.when(F.col("month") == 12, 1).otherwise(F.col("month") + 1),
+        F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"),
+    )
+    close_us = F.unix_micros(month_end) + F.lit(close_after_days * _MICROS_PER_DAY)
+    return rows.where(F.col("month").between(1, 12) & (F.col("at_us") <= close_us)).withColumn("close_us", close_us)
+
+
+def _deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    year, month, carrier, airport = key
+    if state.hasTimedOut:
+        state.remove()
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    newest = rows.sort_values(["at_us", "feed_id"]).iloc[-1]
+    out = []
+    if state.exists:
+        at_us, feed_id, kept, flights, delay = state.get
+        if (int(newest.at_us), int(newest.feed_id)) <= (at_us, feed_id):
+            return
+        if kept:
+            out.append((year, month, carrier, airport, -1, -flights, -delay))
+    if bool(newest.kept):
+        out.append((year, month, carrier, airport, 1, float(newest.flights), float(newest.delay)))
+    state.update((int(newest.at_us), int(newest.feed_id), bool(newest.kept), float(newest.flights), float(newest.delay)))
+    if "close_us" in rows.columns:
+        close_ms = int(newest.close_us) // 1000
+        if close_ms > state.getCurrentWatermarkMs():
+            state.setTimeoutTimestamp(close_ms)
+        else:
+            state.remove()
+    if out:
+        yield pd.DataFrame(
+            out,
+            columns=["year", "month", "carrier", "airport", "delta_grains", "delta_flights", "delta_delay"],
+        )
+
+
+def current_version_deltas(stream: DataFrame, close_after_days: int | None = None) -> DataFrame:
+    """Retract/insert deltas of each grain's current record.
+
+    With ``close_after_days`` a reporting month closes that many days after
+    it ends: records delivered later are dropped, and once the delivery-time
+    watermark passes the close the grain's state is evicted.
+    """
+    rows = _prepared(stream, close_after_days)
+    timeout = GroupStateTimeout.NoTimeout
+    if close_after_days is not None:
+        rows = rows.withWatermark("delivered_at", f"{close_after_days} days")
+        timeout = GroupStateTimeout.EventTimeTimeout
+    return rows.groupBy(*GRAIN_COLUMNS).applyInPandasWithState(
+        _deltas, DELTA_SCHEMA, _STATE_SCHEMA, "append", timeout
+    )
