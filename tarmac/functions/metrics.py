@@ -15,9 +15,11 @@ from tarmac.schemas import CAUSE_PRIORITY, DEFAULT_BAND, DELAY_BANDS, SHARE_COLU
 
 
 def _div(a: Column, b: Column) -> Column:
-    # Rows reaching these metrics have positive flights; try_divide keeps a
-    # stray zero from aborting a whole job under ANSI arithmetic.
-    return F.try_divide(a, b)
+    # Rows reaching these metrics have positive flights and filled measures,
+    # so the quotient always exists; try_divide keeps a stray zero from
+    # aborting a job under ANSI arithmetic, and the coalesce (never taken)
+    # declares the result non-null so no null checks are generated after it.
+    return F.coalesce(F.try_divide(a, b), F.lit(0.0))
 
 
 def on_time_pct(flights: str = "arr_flights", late: str = "arr_del15") -> Column:
@@ -58,16 +60,19 @@ def cause_share(minutes: str, total: str = "arr_delay") -> Column:
     return r2(F.when(F.col(total) > 0, _div(F.col(minutes), F.col(total)) * 100).otherwise(0.0))
 
 
-def derived_columns() -> dict[str, Column]:
-    """The nine Silver columns, in stored order, as one projection."""
-    rates = {
-        "on_time_pct": on_time_pct(),
-        "cancellation_rate": cancellation_rate(),
-        "avg_delay_per_flight": delay_per_flight(),
-    }
-    return {
-        **rates,
-        "delay_category": delay_band(delay_per_flight()),
-        "dominant_cause": dominant_cause(),
-        **{name: cause_share(src) for name, src in SHARE_COLUMNS.items()},
+def ratio_columns() -> dict[str, Column]:
+    """The unrounded rates and shares, keyed by the Silver column they become."""
+    flights, delay = F.col("arr_flights"), F.col("arr_delay")
+    ratios = {
+        "on_time_pct": _div(flights - F.col("arr_del15"), flights) * 100,
+        "cancellation_rate": _div(F.col("arr_cancelled"), flights) * 100,
+        "avg_delay_per_flight": _div(delay, flights),
     }
+    for name, src in SHARE_COLUMNS.items():
+        ratios[name] = F.when(delay > 0, _div(F.col(src), delay) * 100).otherwise(0.0)
+    return ratios
+
+
+def label_columns(mean_delay: str = "avg_delay_per_flight") -> dict[str, Column]:
+    """Severity band of the rounded mean delay, and the dominant cause."""
+    return {"delay_category": delay_band(F.col(mean_delay)), "dominant_cause": dominant_cause()}

@@ -36,8 +36,12 @@ def is_finite(c: Column) -> Column:
 
 
 def hundredths(c: Column) -> Column:
-    """A finite two-decimal double as a whole number of hundredths, else null."""
-    return F.when(is_finite(c), F.round(c * 100)).cast("long")
+    """A finite two-decimal double as a whole number of hundredths, else null.
+
+    A two-decimal value times 100 lies within a few ulps of a whole number,
+    so rounding to the nearest integer is exact and needs no decimal path.
+    """
+    return F.when(is_finite(c), F.rint(c * 100)).cast("long")
 
 
 def int_div(a: Column, b: Column) -> Column:

@@ -22,11 +22,13 @@ def active_rows(flights: str = "arr_flights") -> Column:
 
 
 def fill_measures(df: DataFrame, columns=MEASURE_COLUMNS) -> DataFrame:
-    """Null and NaN measures become 0; key columns stay as they are."""
+    """Null and NaN measures become 0; key columns stay as they are.
+
+    The filled columns are declared non-nullable, which keeps the generated
+    code of every expression built on them free of null checks.
+    """
     present = [c for c in columns if c in df.columns]
-    return df.withColumns(
-        {c: F.when(F.col(c).isNull() | F.isnan(c), F.lit(0.0)).otherwise(F.col(c)) for c in present}
-    )
+    return df.withColumns({c: F.nanvl(F.coalesce(F.col(c), F.lit(0.0)), F.lit(0.0)) for c in present})
 
 
 def keep_active(df: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@
   on-time rate against the previous year present.
 
 Each builder is one aggregate (partial aggregation before the shuffle) and,
-for the ranked tables, one window over the aggregated rows.
+for the ranked tables, one window over the aggregated rows. A report holds
+one row per carrier, airport or year, so it is ordered inside a single
+partition (no range-partitioning sample job) and stored as one file.
 """
 
 from __future__ import annotations
@@ -43,17 +45,24 @@ YEARLY_TRENDS_COLUMNS = [
 ]
 
 
+def _ordered(report: DataFrame, order) -> DataFrame:
+    """A small report in one partition, sorted: stored as one ordered file."""
+    return report.coalesce(1).sortWithinPartitions(*order)
+
+
 def airline_performance(silver: DataFrame) -> DataFrame:
     kpis = kpi_summary(silver, ["carrier", "carrier_name"])
     ranked = with_rank(kpis, "avg_delay_per_flight", "performance_rank")
-    return ranked.select(*AIRLINE_PERFORMANCE_COLUMNS).orderBy(
-        "performance_rank", F.col("carrier").asc_nulls_first(), F.col("carrier_name").asc_nulls_first()
+    return _ordered(
+        ranked.select(*AIRLINE_PERFORMANCE_COLUMNS),
+        [F.col("performance_rank"), F.col("carrier").asc_nulls_first(), F.col("carrier_name").asc_nulls_first()],
     )
 
 
 def delay_causes(silver: DataFrame) -> DataFrame:
-    return cause_mix(silver, ["carrier_name"]).orderBy(
-        F.col("total_delay_mins").desc_nulls_last(), F.col("carrier_name").asc_nulls_first()
+    return _ordered(
+        cause_mix(silver, ["carrier_name"]),
+        [F.col("total_delay_mins").desc_nulls_last(), F.col("carrier_name").asc_nulls_first()],
     )
 
 
@@ -63,8 +72,9 @@ def airport_rankings(silver: DataFrame, min_flights: float = AIRPORT_MIN_FLIGHTS
     )
     busy = min_volume(kpis, min_flights)
     ranked = with_rank(busy, "avg_delay_per_flight", "delay_rank", descending=True, dense=True)
-    return ranked.select(*AIRPORT_RANKINGS_COLUMNS).orderBy(
-        "delay_rank", F.col("airport").asc_nulls_first(), F.col("airport_name").asc_nulls_first()
+    return _ordered(
+        ranked.select(*AIRPORT_RANKINGS_COLUMNS),
+        [F.col("delay_rank"), F.col("airport").asc_nulls_first(), F.col("airport_name").asc_nulls_first()],
     )
 
 
@@ -76,7 +86,7 @@ def yearly_trends(silver: DataFrame) -> DataFrame:
         relative={"yoy_delay_change_pct": "avg_delay_per_flight"},
         absolute={"yoy_on_time_change": "avg_on_time_pct"},
     )
-    return trends.select(*YEARLY_TRENDS_COLUMNS).orderBy(F.col("year").asc_nulls_first())
+    return _ordered(trends.select(*YEARLY_TRENDS_COLUMNS), [F.col("year").asc_nulls_first()])
 
 
 GOLD_BUILDERS = {
