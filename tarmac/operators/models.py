@@ -12,7 +12,6 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +21,18 @@ from tarmac.operators.services import calendar_rows, month_index
 SERIES = ["carrier", "airport"]
 
 
+def _linear_score(coefficients, intercept: float, features: list[str]) -> Column:
+    """w . x + b as column arithmetic, from a fitted model's parameters.
+
+    Scoring this way keeps the model object out of the plan (no UDF closure
+    holding the training summary) and stays inside generated code.
+    """
+    score = F.lit(float(intercept))
+    for w, name in zip(list(coefficients), features):
+        score = score + F.lit(float(w)) * F.col(name)
+    return score
+
+
 def monthly_series(silver: DataFrame) -> DataFrame:
     """One row per series and month: mean row delay, and whether any row is Severe."""
     rows = calendar_rows(silver, SERIES)
@@ -85,8 +96,8 @@ def delay_forecast(silver: DataFrame, target_year: int = 2023, min_history: int
     assembled = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(feats)
     train = assembled.where(F.col("year") < target_year)
     model = LinearRegression(featuresCol="features", labelCol="value", regParam=0.01, elasticNetParam=0.0).fit(train)
-    scored = model.transform(assembled.where(F.col("year") == target_year))
-    return scored.select(*SERIES, "year", "month", F.col("prediction").alias("predicted"))
+    predicted = _linear_score(model.coefficients.toArray(), model.intercept, FORECAST_FEATURES)
+    return feats.where(F.col("year") == target_year).select(*SERIES, "year", "month", predicted.alias("predicted"))
 
 
 SEVERITY_FEATURES = ["prev_value", "mean_12", "mean_all", "severe_rate", "severe_rate_12", "prev_severe", "month_rate"]
@@ -116,10 +127,11 @@ def severe_month_scores(silver: DataFrame, last_train_year: int = 2021, score_ye
     assembled = VectorAssembler(inputCols=SEVERITY_FEATURES, outputCol="features").transform(feats)
     train = assembled.where(F.col("year") <= last_train_year)
     model = LogisticRegression(featuresCol="features", labelCol="severe", regParam=0.001, maxIter=100).fit(train)
-    scored = model.transform(assembled.where(F.col("year").isin(list(score_years))))
+    logit = _linear_score(model.coefficients.toArray(), model.intercept, SEVERITY_FEATURES)
+    scored = feats.where(F.col("year").isin(list(score_years)))
     return scored.select(
-        *SERIES, "year", "month", vector_to_array("probability")[1].alias("p_severe"), F.col("severe").alias("_label"),
-        F.col("prev_value").alias("_baseline"),
+        *SERIES, "year", "month", (F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))).alias("p_severe"),
+        F.col("severe").alias("_label"), F.col("prev_value").alias("_baseline"),
     )
 
 
