@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarmac.functions.rounding import r2
 from tarmac.schemas import CAUSE_PRIORITY, DEFAULT_BAND, DELAY_BANDS, SHARE_COLUMNS
 
 
@@ -22,20 +21,6 @@ def _div(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(a, b), F.lit(0.0))
 
 
-def on_time_pct(flights: str = "arr_flights", late: str = "arr_del15") -> Column:
-    """Share of arrivals not 15+ minutes late; cancelled flights count as on time."""
-    return r2(_div(F.col(flights) - F.col(late), F.col(flights)) * 100)
-
-
-def cancellation_rate(flights: str = "arr_flights", cancelled: str = "arr_cancelled") -> Column:
-    return r2(_div(F.col(cancelled), F.col(flights)) * 100)
-
-
-def delay_per_flight(flights: str = "arr_flights", delay: str = "arr_delay") -> Column:
-    """Delay minutes over all arriving flights, not only the late ones."""
-    return r2(_div(F.col(delay), F.col(flights)))
-
-
 def delay_band(mean_delay: Column, bands=DELAY_BANDS, default: str = DEFAULT_BAND) -> Column:
     """First band whose lower bound the (already rounded) value reaches."""
     expr = None
@@ -55,11 +40,6 @@ def dominant_cause(causes=CAUSE_PRIORITY) -> Column:
     return expr.otherwise(causes[-1][0])
 
 
-def cause_share(minutes: str, total: str = "arr_delay") -> Column:
-    """Percent of total delay minutes due to one cause; 0 when there is no delay."""
-    return r2(F.when(F.col(total) > 0, _div(F.col(minutes), F.col(total)) * 100).otherwise(0.0))
-
-
 def ratio_columns() -> dict[str, Column]:
     """The unrounded rates and shares, keyed by the Silver column they become."""
     flights, delay = F.col("arr_flights"), F.col("arr_delay")

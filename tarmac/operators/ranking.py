@@ -1,9 +1,10 @@
 """Ranks, period-over-period changes and ordered top-k reports.
 
-Ranks run over aggregated report rows (one per carrier, airport or year), not
-over Silver rows, so a window without partition keys sees a few hundred or
-thousand rows. Where a natural partition exists (rank within a year, change
-within a carrier) it is always given, so the window spreads over tasks.
+Ranks run over aggregated report rows (one per carrier, airport or year),
+never over Silver rows. Where a natural partition exists (rank within a
+year, change within a carrier) the window is partitioned by it. A ranking
+over the whole table uses :func:`global_rank`, which never gathers the table
+into one task.
 """
 
 from __future__ import annotations
@@ -38,6 +39,70 @@ def with_rank(
     return df.withColumn(out, fn.over(w).cast("int"))
 
 
+def _order_key(value: str, descending: bool) -> tuple[Column, Column]:
+    """(class, key) whose ascending order is the requested order of ``value``.
+
+    Ascending puts nulls first and NaN last (Spark's order); descending puts
+    NaN first, then numbers from the largest, then nulls.
+    """
+    v = F.col(value)
+    if descending:
+        cls = F.when(v.isNull(), 2).when(F.isnan(v), 0).otherwise(1)
+        key = F.when(cls == 1, -v)
+    else:
+        cls = F.when(v.isNull(), 0).when(F.isnan(v), 2).otherwise(1)
+        key = F.when(cls == 1, v)
+    return cls, key
+
+
+def global_rank(
+    df: DataFrame, value: str, out: str, descending: bool = False, dense: bool = False, buckets: int = 32
+) -> DataFrame:
+    """Rank every row of ``df`` by ``value`` without a single-partition window.
+
+    The distinct values (one row each, so no value is hot) are cut into
+    ``buckets`` ranges at approximate quantiles computed in the same plan. A
+    table of per-range totals, ``buckets + 2`` rows at most whatever the data
+    size, gives each range its offset; a window partitioned by range gives the
+    position inside it. Ranks are exact: the quantiles only balance the
+    ranges. The result is joined back on the value, null-safely.
+    """
+    cls, key = _order_key(value, descending)
+    values = df.select(cls.alias("_c"), key.alias("_k")).groupBy("_c", "_k").agg(F.count(F.lit(1)).alias("_n"))
+    qs = [i / buckets for i in range(1, buckets)]
+    bounds = values.where(F.col("_c") == 1).agg(F.percentile_approx("_k", qs, 10_000).alias("b")).scalar()
+    inner = None
+    for i in range(len(qs)):
+        step = F.when(bounds[i] < F.col("_k"), 1).otherwise(0)
+        inner = step if inner is None else inner + step
+    bucket = F.when(F.col("_c") == 1, F.coalesce(inner, F.lit(0)) + 1).otherwise(
+        F.when(F.col("_c") == 0, 0).otherwise(buckets + 1)
+    )
+    values = values.withColumn("_b", bucket)
+    totals = values.groupBy("_b").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_vals"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_b",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_off"),
+        F.coalesce(F.sum("_vals").over(before), F.lit(0)).alias("_vals_off"),
+    )
+    within = Window.partitionBy("_b").orderBy("_c", "_k")
+    placed = values.select(
+        "_c",
+        "_k",
+        "_b",
+        F.coalesce(F.sum("_n").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_rows_in"),
+        (F.row_number().over(within) - 1).alias("_vals_in"),
+    )
+    # ``offsets`` has at most buckets + 2 rows, a size fixed by the caller.
+    ranked = placed.join(F.broadcast(offsets), "_b")
+    position = (F.col("_vals_off") + F.col("_vals_in")) if dense else (F.col("_rows_off") + F.col("_rows_in"))
+    ranks = ranked.select("_c", "_k", (position + 1).cast("int").alias(out))
+    keyed = df.withColumns({"_c": cls, "_k": key})
+    joined = keyed.join(ranks, (keyed["_c"] == ranks["_c"]) & keyed["_k"].eqNullSafe(ranks["_k"]))
+    return joined.select(*[keyed[c] for c in df.columns], ranks[out])
+
+
 def with_previous_change(
     df: DataFrame,
     order_by: str,

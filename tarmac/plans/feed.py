@@ -52,13 +52,20 @@ def enriched_increment(feed: DataFrame, since: _dt.datetime) -> DataFrame:
     )
 
 
-def load_increment(spark: SparkSession, feed: DataFrame, target: str, since: _dt.datetime) -> DataFrame:
+def load_increment(
+    spark: SparkSession, feed: DataFrame, target: str, since: _dt.datetime | None = None
+) -> DataFrame:
     """Append the enriched increment to ``target`` and store the new watermark beside it.
 
-    The watermark is the largest delivery time read; a load from it finds
-    nothing new. Earlier loads are never rewritten: each load appends new
-    files, and its watermark is its own small table under ``_watermarks``.
+    ``since`` defaults to the watermark stored by the previous load. The
+    watermark is the largest delivery time read; a load from it finds nothing
+    new. Earlier loads are never rewritten: each load appends new files, and
+    its watermark is one more row in a small table under ``_watermarks``.
     """
+    if since is None:
+        since = stored_watermark(spark, target)
+    if since is None:
+        raise ValueError("no watermark given and none stored yet")
     rows = enriched_increment(feed, since)
     rows.write.mode("append").parquet(f"{target}/rows")
     mark = rows.agg(F.max("delivered_at").alias("watermark"))

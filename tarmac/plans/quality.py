@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.operators import quality as qo
 from tarmac.plans import sqltext as q
 from tarmac.sources.csv_export import audit_export_lines
-from tarmac.sources.layers import write_table
+from tarmac.sources.layers import write_partitioned
 from tarmac.sources.tables import arrival_csv_lines, arrival_stats
 from tarmac.sources.workspace import new_run_dir
 
@@ -18,21 +17,24 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qo.data_quality_report(arrival_stats(spark, tables_dir))
 
 
-def write_quarantine(tagged: DataFrame, valid_path: str, quarantine_path: str) -> dict[str, int]:
-    """Store valid and quarantined rows as two tables; return their row counts."""
-    return {
-        "valid": write_table(tagged.where(F.col("status") == "valid"), valid_path),
-        "quarantined": write_table(tagged.where(F.col("status") == "quarantined"), quarantine_path),
-    }
+def write_quarantine(tagged: DataFrame, path: str) -> int:
+    """Store valid and quarantined rows as two tables in one pass.
+
+    The rows are written once, partitioned by status, so ``<path>/status=valid``
+    and ``<path>/status=quarantined`` are the two tables and the input is
+    scanned a single time. Returns the rows written.
+    """
+    return write_partitioned(tagged, path, ["status"])
 
 
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split raw rows into a valid table and a quarantine with reasons; read both back."""
     tagged = qo.quarantine_split(arrival_stats(spark, tables_dir))
-    run = new_run_dir(spark, "quarantine")
-    write_quarantine(tagged, f"{run}/valid", f"{run}/quarantined")
-    back = spark.read.schema(tagged.schema)
-    return back.parquet(f"{run}/valid").unionByName(back.parquet(f"{run}/quarantined"))
+    path = f"{new_run_dir(spark, 'quarantine')}/rows"
+    write_quarantine(tagged, path)
+    # The declared schema names the partition column, so either table may be
+    # empty (no folder) and the status still comes back from the folder names.
+    return spark.read.schema(tagged.schema).parquet(path).select(*tagged.columns)
 
 
 def grain_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

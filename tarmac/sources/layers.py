@@ -29,6 +29,14 @@ def write_table(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> int:
+    """Replace the table at ``path`` with ``df`` stored in one folder per value of ``columns``."""
+    obs = Observation("partitioned_write")
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed.write.mode("overwrite").partitionBy(*columns).parquet(path)
+    return int(obs.get["rows"])
+
+
 def write_year_partitions(df: DataFrame, path: str, replace_all: bool = False) -> int:
     """Write Silver rows into year folders; return the rows written.
 

@@ -124,3 +124,20 @@ def test_first_error_stops_the_run(spark, paths):
         jobs.refresh(spark, _lines(spark, FX), {**paths, "silver": "\0bad"})
     assert os.path.isdir(paths["bronze"])
     assert not os.path.exists(paths["airline_performance"])
+
+
+def test_incremental_load_stores_its_watermark(spark, tmp_path):
+    import datetime as dt
+
+    from conftest import tables
+    from tarmac.plans.feed import load_increment, stored_watermark
+    from tarmac.sources.tables import arrival_feed
+
+    feed = arrival_feed(spark, tables("sf0.01"))
+    target = str(tmp_path / "loads")
+    first = load_increment(spark, feed, target, dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)).count()
+    assert first > 0
+    mark = stored_watermark(spark, target)
+    assert mark == feed.agg(F.max("delivered_at")).first()[0]
+    assert load_increment(spark, feed, target).count() == 0
+    assert spark.read.parquet(f"{target}/rows").count() == first

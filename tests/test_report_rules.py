@@ -89,3 +89,18 @@ def test_exact_means_do_not_depend_on_partitioning(spark):
 
     results = {df.repartition(n).agg(exact_mean_r2(F.col("avg_delay_per_flight"))).first()[0] for n in (1, 3, 7)}
     assert results == {0.01}
+
+
+@pytest.mark.parametrize("descending", [False, True])
+@pytest.mark.parametrize("dense", [False, True])
+def test_global_rank_equals_a_window_rank(spark, descending, dense):
+    import random
+
+    from tarmac.operators.ranking import global_rank, with_rank
+
+    rng = random.Random(11)
+    pool = [None, float("nan"), 0.0, 1.5, -2.0] + [round(rng.uniform(-5, 5), 1) for _ in range(40)]
+    df = spark.createDataFrame([(i, rng.choice(pool)) for i in range(4000)], "id long, v double")
+    got = {r[0]: r[1] for r in global_rank(df, "v", "r", descending, dense).select("id", "r").collect()}
+    want = {r[0]: r[1] for r in with_rank(df, "v", "r", descending, dense).select("id", "r").collect()}
+    assert got == want
