@@ -15,6 +15,7 @@ from tarmac.operators.cleaning import filter_accounting as _filter_accounting
 from tarmac.plans import jobs
 from tarmac.plans import sqltext as q
 from tarmac.schemas import DERIVED_COLUMNS, STAT_COLUMNS
+from tarmac.sources.csv_export import read_export_files, write_export_files
 from tarmac.sources.layers import layer_summary, read_bronze, read_silver_years, write_year_partitions
 from tarmac.sources.tables import arrival_csv_lines, arrival_feed, arrival_stats
 from tarmac.sources.workspace import layer_paths, new_run_dir
@@ -27,6 +28,18 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bronze(spark, paths["bronze"])
 
 
+def export_files_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows read from comma-separated export files with Spark's CSV reader.
+
+    The export files are first laid out from ``arrival_csv_lines`` (one text
+    file per export), then read with the declared schema: the first line of
+    each file is skipped, malformed values are nulled and every row is kept.
+    """
+    path = f"{new_run_dir(spark, 'exports')}/files"
+    write_export_files(arrival_csv_lines(spark, tables_dir), path)
+    return read_export_files(spark, f"{path}/file_name=*/*.txt").select(*STAT_COLUMNS)
+
+
 def _stored_silver_from_stats(spark: SparkSession, tables_dir: str, label: str) -> str:
     path = layer_paths(new_run_dir(spark, label))["silver"]
     jobs.reload_years(spark, arrival_stats(spark, tables_dir), path)
