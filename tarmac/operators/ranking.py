@@ -103,6 +103,36 @@ def global_rank(
     return joined.select(*[keyed[c] for c in df.columns], ranks[out])
 
 
+# Largest table ranked with one window partition. The table is materialised
+# and counted first, so this bound is checked, not assumed.
+SINGLE_TASK_RANK_LIMIT = 200_000
+
+
+def rank_whole_table(
+    df: DataFrame,
+    value: str,
+    out: str,
+    descending: bool = False,
+    dense: bool = False,
+    single_task_limit: int = SINGLE_TASK_RANK_LIMIT,
+) -> DataFrame:
+    """Rank an aggregated table by ``value``, choosing the plan by its measured size.
+
+    The table is checkpointed to the shared checkpoint folder (cutting its
+    lineage, so it is computed once) and counted. Up to ``single_task_limit``
+    rows it is ranked with one window partition, the cheapest plan for a
+    small table; beyond that with :func:`global_rank`, which spreads the work
+    over all tasks.
+    """
+    from tarmac.sources.workspace import shared_root
+
+    shared_root(df.sparkSession)
+    table = df.checkpoint(eager=True)
+    if table.count() <= single_task_limit:
+        return with_rank(table, value, out, descending=descending, dense=dense)
+    return global_rank(table, value, out, descending=descending, dense=dense)
+
+
 def with_previous_change(
     df: DataFrame,
     order_by: str,

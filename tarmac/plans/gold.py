@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.enrich import enrich
 from tarmac.operators.kpis import KPI_COLUMNS, cause_mix, kpi_summary, min_volume
-from tarmac.operators.ranking import global_rank, with_previous_change
+from tarmac.operators.ranking import rank_whole_table, with_previous_change
 from tarmac.plans import sqltext as q
 from tarmac.sources.layers import read_table_at, write_table
 from tarmac.sources.tables import arrival_stats
@@ -52,7 +52,7 @@ def _ordered(report: DataFrame, order) -> DataFrame:
 
 def airline_performance(silver: DataFrame) -> DataFrame:
     kpis = kpi_summary(silver, ["carrier", "carrier_name"])
-    ranked = global_rank(kpis, "avg_delay_per_flight", "performance_rank")
+    ranked = rank_whole_table(kpis, "avg_delay_per_flight", "performance_rank")
     return _ordered(
         ranked.select(*AIRLINE_PERFORMANCE_COLUMNS),
         [F.col("performance_rank"), F.col("carrier").asc_nulls_first(), F.col("carrier_name").asc_nulls_first()],
@@ -71,7 +71,7 @@ def airport_rankings(silver: DataFrame, min_flights: float = AIRPORT_MIN_FLIGHTS
         silver, ["airport", "airport_name"], extra={"_flights_raw": F.sum("arr_flights")}
     )
     busy = min_volume(kpis, min_flights)
-    ranked = global_rank(busy, "avg_delay_per_flight", "delay_rank", descending=True, dense=True)
+    ranked = rank_whole_table(busy, "avg_delay_per_flight", "delay_rank", descending=True, dense=True)
     return _ordered(
         ranked.select(*AIRPORT_RANKINGS_COLUMNS),
         [F.col("delay_rank"), F.col("airport").asc_nulls_first(), F.col("airport_name").asc_nulls_first()],

@@ -104,3 +104,15 @@ def test_global_rank_equals_a_window_rank(spark, descending, dense):
     got = {r[0]: r[1] for r in global_rank(df, "v", "r", descending, dense).select("id", "r").collect()}
     want = {r[0]: r[1] for r in with_rank(df, "v", "r", descending, dense).select("id", "r").collect()}
     assert got == want
+
+
+def test_whole_table_rank_takes_the_same_result_either_way(spark):
+    import random
+
+    from tarmac.operators.ranking import rank_whole_table
+
+    rng = random.Random(4)
+    df = spark.createDataFrame([(i, float(rng.randint(0, 30))) for i in range(500)], "id long, v double")
+    one_task = {r["id"]: r["r"] for r in rank_whole_table(df, "v", "r", descending=True, dense=True).collect()}
+    spread = {r["id"]: r["r"] for r in rank_whole_table(df, "v", "r", True, True, single_task_limit=0).collect()}
+    assert one_task == spread
