@@ -86,3 +86,30 @@ def test_current_version_deltas_sum_to_current_records(spark, landing, tmp_path)
     kept = enrich(latest, stamp_time=False)
     want = kept.groupBy("carrier").agg(F.count(F.lit(1)).alias("g"), F.round(F.sum("arr_flights"), 6).alias("f"))
     assert same_rows(rows_of(got), rows_of(want))
+
+
+def test_month_windows_equal_current_records_delivered_before_the_close(spark, landing, tmp_path):
+    from tarmac.functions.rounding import r0
+    from tarmac.plans.streams import MONTH_CLOSE_DAYS
+
+    folder, n_files = landing
+    sink, ckpt = str(tmp_path / "deltas"), str(tmp_path / "ckpt")
+    deltas = current_version_deltas(delivery_stream(spark, folder, max(1, n_files // 6)), MONTH_CLOSE_DAYS)
+    append_to_files(deltas, sink, ckpt).awaitTermination()
+    got = spark.read.parquet(sink).groupBy("year", "month").agg(
+        F.sum("delta_grains").alias("g"), r0(F.sum("delta_flights")).alias("f")
+    ).where(F.col("g") > 0)
+
+    feed = arrival_feed(spark, tables("sf0.01"))
+    month_end = F.make_timestamp(
+        F.col("year") + F.when(F.col("month") == 12, 1).otherwise(0),
+        F.when(F.col("month") == 12, 1).otherwise(F.col("month") + 1),
+        F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"),
+    )
+    on_time = feed.where(
+        F.col("month").between(1, 12)
+        & (F.unix_micros("delivered_at") <= F.unix_micros(month_end) + F.lit(MONTH_CLOSE_DAYS * 86_400_000_000))
+    )
+    current = enrich(fo.latest_versions(on_time), stamp_time=False)
+    want = current.groupBy("year", "month").agg(F.count(F.lit(1)).alias("g"), r0(F.sum("arr_flights")).alias("f"))
+    assert same_rows(rows_of(got), rows_of(want))
