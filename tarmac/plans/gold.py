@@ -11,8 +11,9 @@
 
 Each builder is one aggregate (partial aggregation before the shuffle) and,
 for the ranked tables, one window over the aggregated rows. A report holds
-one row per carrier, airport or year, so it is ordered inside a single
-partition (no range-partitioning sample job) and stored as one file.
+one row per carrier, airport or year, so once aggregated it is moved to one
+partition and ordered there (no range-partitioning sample job), and stored as
+one file.
 """
 
 from __future__ import annotations
@@ -46,8 +47,13 @@ YEARLY_TRENDS_COLUMNS = [
 
 
 def _ordered(report: DataFrame, order) -> DataFrame:
-    """A small report in one partition, sorted: stored as one ordered file."""
-    return report.coalesce(1).sortWithinPartitions(*order)
+    """A small report in one partition, sorted: stored as one ordered file.
+
+    ``repartition(1)`` (a shuffle of the finished report rows) rather than
+    ``coalesce(1)``, which would pull the final aggregation itself into one
+    task.
+    """
+    return report.repartition(1).sortWithinPartitions(*order)
 
 
 def airline_performance(silver: DataFrame) -> DataFrame:
