@@ -6,6 +6,7 @@ import pytest
 
 from conftest import tables
 from tarmac.operators.enrich import enrich
+from tarmac.operators.kpis import kpi_summary
 from tarmac.plans import analytics, gold
 from tarmac.sources.tables import arrival_stats
 
@@ -18,14 +19,14 @@ def _plan(df) -> str:
 
 def test_flight_filter_is_pushed_to_the_scan(spark):
     silver = enrich(arrival_stats(spark, tables("sf0.01")), stamp_time=False)
-    plan = _plan(gold.airline_performance(silver))
+    plan = _plan(kpi_summary(silver, ["carrier", "carrier_name"]))
     assert "PushedFilters: [IsNotNull(arr_flights), GreaterThan(arr_flights,0.0)]" in plan
 
 
 def test_report_scan_reads_only_needed_columns(spark):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     silver = enrich(arrival_stats(spark, tables("sf0.01")), stamp_time=False)
-    plan = _plan(gold.airline_performance(silver))
+    plan = _plan(kpi_summary(silver, ["carrier", "carrier_name"]))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     for unused in ("airport_name", "carrier_ct", "security_ct", "arr_diverted"):
         assert unused not in schema
@@ -33,6 +34,12 @@ def test_report_scan_reads_only_needed_columns(spark):
         assert used in schema
 
 
+def test_ranked_report_scans_once_through_its_checkpoint(spark):
+    silver = enrich(arrival_stats(spark, tables("sf0.01")), stamp_time=False)
+    plan = _plan(gold.airline_performance(silver))
+    assert "FileScan" not in plan and "Scan ExistingRDD" in plan
+
+
 def test_aggregates_are_partial_before_the_shuffle(spark):
     plan = _plan(analytics.carrier_year_kpis(spark, tables("sf0.01")))
     assert plan.count("HashAggregate") >= 2 and "Exchange hashpartitioning" in plan
