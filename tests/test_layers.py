@@ -55,9 +55,20 @@ def test_rerun_gives_the_same_rows(spark, paths):
     assert snap == {k: _stored(spark, paths[k]) for k in first}
 
 
+def _year_files(root, year):
+    folder = os.path.join(root, f"year={year}")
+    out = {}
+    for f in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, f), "rb") as fh:
+            out[f] = (os.stat(os.path.join(folder, f)).st_mtime_ns, fh.read())
+    return out
+
+
 def test_partial_batch_replaces_only_its_years(spark, paths):
     jobs.refresh(spark, _lines(spark, FX), paths)
+    kept = {y: _year_files(paths["silver"], y) for y in (2018, 2021)}
     counts = jobs.refresh(spark, _lines(spark, [FX[2]]), paths, bronze=True, silver=True)
+    assert kept == {y: _year_files(paths["silver"], y) for y in (2018, 2021)}
     assert counts == {"bronze": 1, "silver": 4}
     silver = read_silver(spark, paths["silver"])
     assert sorted((r["year"], r["carrier"]) for r in silver.collect()) == [
