@@ -154,23 +154,18 @@ def airport_month_profiles(silver: DataFrame) -> DataFrame:
     )
 
 
-def _sq_distance(profile: Column, center: list[float]) -> Column:
-    total = None
-    for i, c in enumerate(center):
-        d = profile[i] - F.lit(float(c))
-        total = d * d if total is None else total + d * d
-    return total
+def _nearest_from(profile: Column, centers: Column) -> tuple[Column, Column]:
+    """(index of the nearest center, distance to it); ties go to the lower index.
 
-
-def _nearest(profile: Column, centers: list[list[float]]) -> Column:
-    """Index of the nearest center; on a tie the lower index wins."""
-    dists = [_sq_distance(profile, c) for c in centers]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    expr = None
-    for i, d in enumerate(dists[:-1]):
-        expr = F.when(d == best, i) if expr is None else expr.when(d == best, i)
-    last = len(dists) - 1
-    return F.lit(last) if expr is None else expr.otherwise(last)
+    ``centers`` is an array of center arrays carried as data, so every round
+    runs the same compiled code whatever the center values.
+    """
+    sq = F.transform(
+        centers,
+        lambda c: F.aggregate(F.zip_with(c, profile, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, y: acc + y),
+    )
+    best = F.array_min(sq)
+    return (F.array_position(sq, best) - 1).cast("int"), F.sqrt(best)
 
 
 def kmeans_airports(profiles: DataFrame, k: int = 5, max_rounds: int = 100) -> DataFrame:
@@ -179,32 +174,43 @@ def kmeans_airports(profiles: DataFrame, k: int = 5, max_rounds: int = 100) -> D
     Cluster i starts at the profile of the i-th busiest airport (ties by
     code). Each round assigns airports to the nearest center on the
     executors and brings back only the k new centers; an empty cluster keeps
-    its center. It stops when the centers, and so the assignments, no longer
-    change, or after ``max_rounds``.
+    its center. It stops when an assignment repeats the previous one, or
+    after ``max_rounds``. The centers travel as a one-row table joined on a
+    constant key (a broadcast of k x 12 numbers).
     """
+    spark = profiles.sparkSession
     seeds = profiles.orderBy(F.col("total_flights").desc(), F.col("airport").asc()).limit(k).collect()
     centers = [list(r["profile"]) for r in seeds]
     if not centers:
-        return profiles.select("airport", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance")).limit(0)
+        return profiles.select(
+            "airport", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance")
+        ).limit(0)
     dim = len(centers[0])
-    for _ in range(max_rounds):
-        assigned = profiles.select("profile", _nearest(F.col("profile"), centers).alias("cluster"))
+    keyed = profiles.select(F.lit(0).alias("_key"), "airport", "profile")
+
+    def with_centers(current, previous):
+        row = spark.createDataFrame([(0, current, previous)], "_key int, c array<array<double>>, p array<array<double>>")
+        return keyed.join(F.broadcast(row), "_key")
+
+    previous = centers
+    # Round r assigns with the current centers and, to detect a repeat, with
+    # the previous ones; the first round has no previous assignment.
+    for round_no in range(max_rounds):
+        joined = with_centers(centers, previous)
+        cluster, _ = _nearest_from(F.col("profile"), F.col("c"))
+        prior, _ = _nearest_from(F.col("profile"), F.col("p"))
+        assigned = joined.select("profile", cluster.alias("cluster"), (cluster != prior).alias("changed"))
         means = assigned.groupBy("cluster").agg(
-            *[F.avg(F.col("profile")[j]).alias(f"c{j}") for j in range(dim)]
+            F.count_if("changed").alias("changed"), *[F.avg(F.col("profile")[j]).alias(f"c{j}") for j in range(dim)]
         ).collect()
+        if round_no > 0 and sum(r["changed"] for r in means) == 0:
+            break
         moved = [list(c) for c in centers]
         for r in means:
             moved[int(r["cluster"])] = [float(r[f"c{j}"]) for j in range(dim)]
-        if moved == centers:
-            break
-        centers = moved
-    cluster = _nearest(F.col("profile"), centers)
-    out = profiles.select("airport", "profile", cluster.cast("int").alias("cluster"))
-    dist = None
-    for i, c in enumerate(centers):
-        d = F.sqrt(_sq_distance(F.col("profile"), c))
-        dist = F.when(F.col("cluster") == i, d) if dist is None else dist.when(F.col("cluster") == i, d)
-    return out.select("airport", "cluster", dist.alias("distance"))
+        previous, centers = centers, moved
+    cluster, distance = _nearest_from(F.col("profile"), F.col("c"))
+    return with_centers(centers, previous).select("airport", cluster.alias("cluster"), distance.alias("distance"))
 
 
 def roc_auc(scored: DataFrame, score: str, label: str) -> float:
