@@ -54,3 +54,20 @@ def test_sample_rows_come_from_the_archive(spark):
     assert len(sample) == 7
     for row in set(sample):
         assert sample.count(row) <= archive.count(row)
+
+
+def test_reloading_the_same_batch_twice_changes_nothing(spark, tmp_path):
+    from tarmac.plans import jobs
+    from tarmac.sources.tables import arrival_feed, arrival_stats
+
+    path = str(tmp_path / "silver")
+    jobs.reload_years(spark, arrival_stats(spark, tables("sf0.01")), path)
+    batch = arrival_feed(spark, tables("sf0.01")).select(*STAT_COLUMNS)
+    jobs.reload_years(spark, batch, path)
+    once = rows_of(jobs.silver_rows_of(spark, path).drop("pipeline_ts"))
+    jobs.reload_years(spark, batch, path)
+    twice = rows_of(jobs.silver_rows_of(spark, path).drop("pipeline_ts"))
+    assert same_rows(once, twice)
+    years_in_batch = {r[0] for r in batch.select("year").distinct().collect()}
+    kept = jobs.silver_rows_of(spark, path).where(~F.col("year").isin([y for y in years_in_batch if y is not None]))
+    assert kept.count() > 0
