@@ -7,11 +7,13 @@ flight filter and the column selection reach the raw Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.functions.names import loose_name
 from tarmac.operators import breakdowns as b
 from tarmac.operators import services as s
 from tarmac.operators.enrich import enrich
-from tarmac.operators.kpis import cause_mix, flight_weighted_kpis
+from tarmac.operators.kpis import cause_mix, flight_weighted_kpis, kpi_summary
 from tarmac.plans import sqltext as q
 from tarmac.sources.tables import arrival_stats
 
@@ -21,6 +23,20 @@ def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich(arrival_stats(spark, tables_dir), stamp_time=False)
 
 
+def airport_kpis_by_name_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPI set per airport code and loose name form, with the exact names merged.
+
+    Spelling variants of one airport's name (case, white space) land in one
+    group instead of splitting its figures; ``names`` lists the exact
+    variants seen (a handful per group).
+    """
+    silver = silver_rows(spark, tables_dir)
+    keyed = silver.withColumn("name_key", loose_name(F.col("airport_name")))
+    return kpi_summary(
+        keyed, ["airport", "name_key"], extra={"names": F.sort_array(F.collect_set("airport_name"))}
+    )
+
+
 def carrier_year_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPI set per (carrier, carrier_name, year)."""
     return b.carrier_year_kpis(silver_rows(spark, tables_dir))
@@ -139,6 +155,11 @@ def cancellation_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL: each statement restates the query above it over the input
 # tables; the test suite runs it on DuckDB and compares results.
 
+AIRPORT_KPIS_BY_NAME_VARIANT_SQL = q.with_silver(f"""
+SELECT airport, lower(regexp_replace(airport_name, '\\s+', '', 'g')) AS name_key, {q.kpi_select()},
+       coalesce(list_sort(list(DISTINCT airport_name) FILTER (WHERE airport_name IS NOT NULL)), []) AS names
+FROM silver GROUP BY 1, 2""")
+
 CARRIER_YEAR_KPIS_SQL = q.with_silver(f"""
 SELECT carrier, carrier_name, year, {q.kpi_select()}
 FROM silver GROUP BY carrier, carrier_name, year""")

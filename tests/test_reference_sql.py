@@ -18,6 +18,7 @@ CASES = {
     "airport_rankings": (gold.airport_rankings_from_tables, gold.AIRPORT_RANKINGS_SQL),
     "yearly_trends": (gold.yearly_trends_from_tables, gold.YEARLY_TRENDS_SQL),
     "carrier_year_kpis": (analytics.carrier_year_kpis, analytics.CARRIER_YEAR_KPIS_SQL),
+    "airport_kpis_by_name_variant": (analytics.airport_kpis_by_name_variant, analytics.AIRPORT_KPIS_BY_NAME_VARIANT_SQL),
     "carrier_airport_kpis": (analytics.carrier_airport_kpis, analytics.CARRIER_AIRPORT_KPIS_SQL),
     "monthly_kpis": (analytics.monthly_kpis, analytics.MONTHLY_KPIS_SQL),
     "calendar_month_seasonality": (analytics.calendar_month_seasonality, analytics.CALENDAR_MONTH_SEASONALITY_SQL),
