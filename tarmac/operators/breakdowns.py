@@ -65,6 +65,26 @@ def carrier_yoy_trends(silver: DataFrame) -> DataFrame:
     )
 
 
+def carrier_cancellation_trend(silver: DataFrame) -> DataFrame:
+    """Per carrier code and year: cancellations, mean cancellation rate, change in points.
+
+    The change is against the carrier's previous year present (gaps bridged),
+    null in its first year; names are ignored, so a renamed carrier stays one
+    series.
+    """
+    yearly = (
+        silver.where(F.col("carrier").isNotNull() & F.col("year").isNotNull())
+        .groupBy("carrier", "year")
+        .agg(
+            r0(F.sum("arr_cancelled")).alias("total_cancellations"),
+            exact_mean_r2(F.col("cancellation_rate")).alias("avg_cancellation_rate"),
+        )
+    )
+    return with_previous_change(
+        yearly, order_by="year", partition_by=["carrier"], absolute={"yoy_cancellation_change": "avg_cancellation_rate"}
+    )
+
+
 def _share_of(group: list[str], count_col: str) -> F.Column:
     total = F.sum(count_col).over(Window.partitionBy(*group))
     return r2(F.col(count_col) / total * 100)

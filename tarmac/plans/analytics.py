@@ -72,6 +72,11 @@ def carrier_yoy_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return b.carrier_yoy_trends(silver_rows(spark, tables_dir))
 
 
+def carrier_cancellation_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier code: yearly cancellation rate and its change against the previous year."""
+    return b.carrier_cancellation_trend(silver_rows(spark, tables_dir))
+
+
 def flight_weighted_carrier_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per carrier code: rates from the totals, each flight weighing the same."""
     return flight_weighted_kpis(silver_rows(spark, tables_dir), ["carrier"])
@@ -195,6 +200,13 @@ FROM (SELECT *, lag(avg_delay_per_flight) OVER (PARTITION BY carrier ORDER BY ye
                    {q.exact_mean('on_time_pct')} AS avg_on_time_pct
             FROM silver WHERE carrier IS NOT NULL AND year IS NOT NULL GROUP BY carrier, year) AS y) AS t""")
 
+CARRIER_CANCELLATION_TREND_SQL = q.with_silver(f"""
+SELECT carrier, year, total_cancellations, avg_cancellation_rate,
+       {q.r2('avg_cancellation_rate - lag(avg_cancellation_rate) OVER (PARTITION BY carrier ORDER BY year)')} AS yoy_cancellation_change
+FROM (SELECT carrier, year, {q.r0('sum(arr_cancelled)')} AS total_cancellations,
+             {q.exact_mean('cancellation_rate')} AS avg_cancellation_rate
+      FROM silver WHERE carrier IS NOT NULL AND year IS NOT NULL GROUP BY carrier, year) AS y""")
+
 FLIGHT_WEIGHTED_CARRIER_KPIS_SQL = q.with_silver(f"""
 SELECT carrier, {q.r0('F')} AS total_flights, {q.r2(q.div('M', 'F'))} AS delay_per_flight,
        {q.r2(q.div('F - D15', 'F') + ' * 100')} AS on_time_pct, {q.r2(q.div('X', 'F') + ' * 100')} AS cancellation_rate

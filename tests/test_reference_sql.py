@@ -25,6 +25,7 @@ CASES = {
     "carrier_rank_by_year": (analytics.carrier_rank_by_year, analytics.CARRIER_RANK_BY_YEAR_SQL),
     "airport_rank_by_year": (analytics.airport_rank_by_year, analytics.AIRPORT_RANK_BY_YEAR_SQL),
     "carrier_yoy_trends": (analytics.carrier_yoy_trends, analytics.CARRIER_YOY_TRENDS_SQL),
+    "carrier_cancellation_trend": (analytics.carrier_cancellation_trend, analytics.CARRIER_CANCELLATION_TREND_SQL),
     "flight_weighted_carrier_kpis": (analytics.flight_weighted_carrier_kpis, analytics.FLIGHT_WEIGHTED_CARRIER_KPIS_SQL),
     "airport_cause_mix": (analytics.airport_cause_mix, analytics.AIRPORT_CAUSE_MIX_SQL),
     "yearly_cause_mix": (analytics.yearly_cause_mix, analytics.YEARLY_CAUSE_MIX_SQL),
