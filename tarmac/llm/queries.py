@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, line_dedup, mixing, sharding, token_counts
+from tarmac.llm import decontamination, language_id, line_dedup, mixing, sharding, token_counts
 from tarmac.llm.store import read
 
 SHARDS = 24
@@ -83,3 +83,14 @@ def token_lengths(spark: SparkSession, tables_dir: str, model_path: str | None =
         "doc_id", n_bytes.alias("n_bytes"), token_counts.token_count(spark, F.col("text"), model_path).alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a fifth of the documents is held out from training."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    network = language_id.train(docs.where(~held_out))
+    found = language_id.language(network, F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
+    )
