@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, language_id, line_dedup, mixing, sharding, token_counts
+from tarmac.llm import decontamination, language_id, line_dedup, minhash, mixing, sharding, token_counts
 from tarmac.llm.store import read
 
 SHARDS = 24
@@ -94,3 +94,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return minhash.near_duplicates(read(spark, tables_dir, "documents"))
