@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.store import column, stored
@@ -30,6 +31,10 @@ BANDS, BAND = 28, 4
 #: Words end at ASCII white space.
 LETTERS = letter_table(b"\x00 \t\n\x0b\x0c\r")
 
+_SIGNATURE = (
+    StructType().add("n", IntegerType()).add("set_a", LongType()).add("set_b", LongType()).add("bands", ArrayType(LongType()))
+)
+
 _U = np.uint64
 _PLACE = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], _U)
 
@@ -79,7 +84,7 @@ def bands(sets: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return mix((rows * _PLACE[:BAND]).sum(2, dtype=_U) + np.arange(1, BANDS + 1, dtype=_U) * _PLACE[4])
 
 
-@F.arrow_udf("n int, set_a long, set_b long, bands array<long>")
+@F.arrow_udf(_SIGNATURE)
 def _signatures(texts: pa.Array) -> pa.Array:
     data, ends = utf8(texts)
     size, set_a, set_b, keys = [], [], [], []
@@ -101,7 +106,7 @@ def _signatures(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([*columns, lists(join(keys).view(np.int64), cuts, pa.int64())], ["n", "set_a", "set_b", "bands"])
 
 
-@F.arrow_udf("array<long>")
+@F.arrow_udf(ArrayType(LongType()))
 def _shingles(texts: pa.Array) -> pa.Array:
     data, ends = utf8(texts)
     parts = [shingle_sets(data[ends[a] : ends[b]], ends[a : b + 1] - ends[a]) for a, b in blocks(ends)]
