@@ -10,7 +10,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, language_id, line_dedup, minhash, mixing, sharding, token_counts
+from tarmac.llm import (
+    chunk_dedup,
+    decontamination,
+    language_id,
+    line_dedup,
+    minhash,
+    mixing,
+    sharding,
+    suffix_dedup,
+    token_counts,
+)
 from tarmac.llm.store import read
 
 SHARDS = 24
@@ -99,3 +109,25 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return minhash.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages found elsewhere too, with the bytes that removing copies would save.
+
+    Documents without such passages are not listed. The first copy of a passage,
+    by document id, is repeated but not removable.
+    """
+    found = chunk_dedup.repeated_passages(read(spark, tables_dir, "documents"))
+    size = F.col("last") - F.col("first") + 1
+    return found.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n_passages"),
+        F.sum(size).alias("n_repeated"),
+        F.sum(F.when(~F.col("original"), size).otherwise(0)).alias("n_removed"),
+        F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans"),
+    )
+
+
+def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur more than once."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeats(docs, width=400)
