@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.llm import (
     chunk_dedup,
     decontamination,
+    embedding_dedup,
     language_id,
     line_dedup,
     minhash,
@@ -131,3 +132,8 @@ def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 400-byte strings that occur more than once."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return suffix_dedup.remove_repeats(docs, width=400)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings whose cosine is 0.9 or more."""
+    return embedding_dedup.similar_vectors(read(spark, tables_dir, "embeddings"), similarity=0.9)
