@@ -39,7 +39,10 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, text: str = "tex
     The count of each line is combined before the shuffle, so a line in every
     document costs one row per task. Equal texts share one list of positions.
     """
-    keys = docs.where(column(text).isNotNull()).select(_line_keys(column(text)).alias("keys"), *fingerprint(column(text)))
+    keys = stored(
+        docs.where(column(text).isNotNull()).select(_line_keys(column(text)).alias("keys"), *fingerprint(column(text))),
+        "line-keys",
+    )
     common = stored(
         keys.select(F.explode(F.array_distinct("keys")).alias("line"))
         .where(F.col("line").isNotNull())
