@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.rounding import exact_mean_r2, r0, r2
 from tarmac.operators.kpis import KPI_COLUMNS, kpi_summary, min_volume
-from tarmac.operators.ranking import with_previous_change, with_rank
+from tarmac.operators.ranking import global_rank, with_previous_change, with_rank
 from tarmac.schemas import CAUSE_PRIORITY
 
 
@@ -42,7 +42,7 @@ def airport_rank_by_year(silver: DataFrame, min_flights: float = 5000.0) -> Data
     keys = ["year", "airport", "airport_name"]
     kpis = kpi_summary(silver, keys, extra={"_flights_raw": F.sum("arr_flights")})
     busy = min_volume(kpis, min_flights)
-    return with_rank(
+    return global_rank(
         busy, "avg_delay_per_flight", "delay_rank", descending=True, dense=True, partition_by=["year"]
     ).select(*keys, *KPI_COLUMNS, "delay_rank")
 

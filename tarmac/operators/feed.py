@@ -4,8 +4,8 @@ A record is one ``feed_id``; re-sent copies carry the same id and identical
 content. The grain is (year, month, carrier, airport); the current record of
 a grain is the one delivered last, ties going to the larger id. Picking it is
 an ordinary aggregate (``max_by`` over (delivered_at, feed_id)), so each task
-keeps one candidate per grain before the shuffle and out-of-order delivery
-needs no sorting.
+keeps one candidate per grain before the only shuffle, and neither re-sent
+copies nor out-of-order delivery need a step of their own.
 """
 
 from __future__ import annotations
@@ -36,24 +36,25 @@ def _version_order() -> Column:
 
 def latest_versions(feed: DataFrame) -> DataFrame:
     """Current record of every grain, with the number of distinct records."""
-    records = with_grain(distinct_records(feed))
+    records = with_grain(feed.select(*RECORD_COLUMNS))
     rest = [c for c in RECORD_COLUMNS if c not in GRAIN_COLUMNS]
     best = records.groupBy(*GRAIN_COLUMNS).agg(
         F.max_by(F.struct(*rest), _version_order()).alias("cur"),
-        F.count(F.lit(1)).alias("versions"),
+        F.size(F.collect_set("feed_id")).cast("long").alias("versions"),
     )
     return best.select(*[F.col(f"cur.{c}").alias(c) if c in rest else F.col(c) for c in RECORD_COLUMNS], "versions")
 
 
-def upsert(target: DataFrame, source: DataFrame) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Replace target rows of each source grain by the source row; insert the rest.
 
     Target rows with a null grain part never match. ``origin`` tells kept
     target rows (``stats``) from source rows (``feed``). The anti join is
-    planned by Spark: broadcast when the source proves small at run time,
+    taken over ``keys`` if given: any table with the grains of ``source``, copies
+    allowed, that is cheaper to read. It is planned by Spark: broadcast when the source proves small at run time,
     otherwise a shuffle join that adaptive execution splits on skew.
     """
-    keys = source.select(*GRAIN_COLUMNS)
+    keys = (keys if keys is not None else source).select(*GRAIN_COLUMNS)
     kept = target.select(*STAT_COLUMNS).join(keys, GRAIN_COLUMNS, "left_anti").select(*STAT_COLUMNS)
     return kept.withColumn("origin", F.lit("stats")).unionByName(
         source.select(*STAT_COLUMNS).withColumn("origin", F.lit("feed"))

@@ -56,81 +56,61 @@ def _order_key(value: str, descending: bool) -> tuple[Column, Column]:
 
 
 def global_rank(
-    df: DataFrame, value: str, out: str, descending: bool = False, dense: bool = False, buckets: int = 32
+    df: DataFrame,
+    value: str,
+    out: str,
+    descending: bool = False,
+    dense: bool = False,
+    partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Rank every row of ``df`` by ``value`` without a single-partition window.
-
-    The distinct values (one row each, so no value is hot) are cut into
-    ``buckets`` ranges at approximate quantiles computed in the same plan. A
-    table of per-range totals, ``buckets + 2`` rows at most whatever the data
-    size, gives each range its offset; a window partitioned by range gives the
-    position inside it. Ranks are exact: the quantiles only balance the
-    ranges. The result is joined back on the value, null-safely.
+    """Rank every row of ``df`` by ``value``, in all or within ``partition_by``, over many tasks.
+
+    The distinct values (one row each, so no value is hot) are cut into as many
+    ranges as the session has shuffle partitions, at approximate quantiles
+    computed in the same plan. Totals per range give each range its offset; a
+    window partitioned by range gives the position inside it. Ranks are exact:
+    the quantiles only balance the ranges. The result is joined back on the
+    value, null-safely. One large partition, such as a year with all airports,
+    is spread as well.
     """
+    keys = partition_by or []
+    buckets = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cls, key = _order_key(value, descending)
-    values = df.select(cls.alias("_c"), key.alias("_k")).groupBy("_c", "_k").agg(F.count(F.lit(1)).alias("_n"))
+    values = df.select(*keys, cls.alias("_c"), key.alias("_k")).groupBy(*keys, "_c", "_k").agg(F.count(F.lit(1)).alias("_n"))
     qs = [i / buckets for i in range(1, buckets)]
     bounds = values.where(F.col("_c") == 1).agg(F.percentile_approx("_k", qs, 10_000).alias("b")).scalar()
-    inner = None
-    for i in range(len(qs)):
-        step = F.when(bounds[i] < F.col("_k"), 1).otherwise(0)
-        inner = step if inner is None else inner + step
-    bucket = F.when(F.col("_c") == 1, F.coalesce(inner, F.lit(0)) + 1).otherwise(
-        F.when(F.col("_c") == 0, 0).otherwise(buckets + 1)
-    )
-    values = values.withColumn("_b", bucket)
-    totals = values.groupBy("_b").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_vals"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.greatest(F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_k"))), F.lit(0)), F.lit(0))
+    bucket = F.when(F.col("_c") == 1, below + 1).otherwise(F.when(F.col("_c") == 0, 0).otherwise(buckets + 1))
+    values = values.withColumn("_bounds", bounds).withColumn("_b", bucket).drop("_bounds")
+    totals = values.groupBy(*keys, "_b").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_vals"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_b",
+        *[F.col(c).alias(f"_of_{c}") for c in keys],
+        F.col("_b").alias("_of_b"),
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_off"),
         F.coalesce(F.sum("_vals").over(before), F.lit(0)).alias("_vals_off"),
     )
-    within = Window.partitionBy("_b").orderBy("_c", "_k")
+    within = Window.partitionBy(*keys, "_b").orderBy("_c", "_k")
     placed = values.select(
+        *keys,
         "_c",
         "_k",
         "_b",
         F.coalesce(F.sum("_n").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_rows_in"),
         (F.row_number().over(within) - 1).alias("_vals_in"),
     )
-    # ``offsets`` has at most buckets + 2 rows, a size fixed by the caller.
-    ranked = placed.join(F.broadcast(offsets), "_b")
+    same = F.col("_b") == F.col("_of_b")
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    ranked = placed.join(offsets, same)
     position = (F.col("_vals_off") + F.col("_vals_in")) if dense else (F.col("_rows_off") + F.col("_rows_in"))
-    ranks = ranked.select("_c", "_k", (position + 1).cast("int").alias(out))
-    keyed = df.withColumns({"_c": cls, "_k": key})
-    joined = keyed.join(ranks, (keyed["_c"] == ranks["_c"]) & keyed["_k"].eqNullSafe(ranks["_k"]))
-    return joined.select(*[keyed[c] for c in df.columns], ranks[out])
-
-
-# Largest table ranked with one window partition. The table is materialised
-# and counted first, so this bound is checked, not assumed.
-SINGLE_TASK_RANK_LIMIT = 200_000
-
-
-def rank_whole_table(
-    df: DataFrame,
-    value: str,
-    out: str,
-    descending: bool = False,
-    dense: bool = False,
-    single_task_limit: int = SINGLE_TASK_RANK_LIMIT,
-) -> DataFrame:
-    """Rank an aggregated table by ``value``, choosing the plan by its measured size.
-
-    The table is checkpointed to the shared checkpoint folder (cutting its
-    lineage, so it is computed once) and counted. Up to ``single_task_limit``
-    rows it is ranked with one window partition, the cheapest plan for a
-    small table; beyond that with :func:`global_rank`, which spreads the work
-    over all tasks.
-    """
-    from tarmac.sources.workspace import shared_root
-
-    shared_root(df.sparkSession)
-    table = df.checkpoint(eager=True)
-    if table.count() <= single_task_limit:
-        return with_rank(table, value, out, descending=descending, dense=dense)
-    return global_rank(table, value, out, descending=descending, dense=dense)
+    ranks = ranked.select(
+        *[F.col(c).alias(f"_at_{c}") for c in keys], F.col("_c").alias("_at_c"), F.col("_k").alias("_at_k"), (position + 1).cast("int").alias(out)
+    )
+    here = (F.col("_c") == F.col("_at_c")) & F.col("_k").eqNullSafe(F.col("_at_k"))
+    for c in keys:
+        here = here & F.col(c).eqNullSafe(F.col(f"_at_{c}"))
+    return df.withColumns({"_c": cls, "_k": key}).join(ranks, here).select(*df.columns, out)
 
 
 def with_previous_change(

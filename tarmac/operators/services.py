@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.rounding import r0, r2
+from tarmac.operators.ranking import global_rank
 
 
 def calendar_rows(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -168,13 +169,14 @@ def airport_delay_percentile(silver: DataFrame) -> DataFrame:
         .agg(F.sum("arr_flights").alias("_f"), F.sum("arr_delay").alias("_m"))
         .withColumn("_dpf", F.try_divide(F.col("_m"), F.col("_f")))
     )
-    w = Window.partitionBy("year").orderBy(F.col("_dpf").asc_nulls_first())
-    return per_airport.select(
+    airports = per_airport.groupBy("year").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = global_rank(per_airport, "_dpf", "_rank", partition_by=["year"]).join(airports, "year")
+    return ranked.select(
         "year",
         "airport",
         r0(F.col("_f")).alias("flights"),
         r2(F.col("_dpf")).alias("delay_per_flight"),
-        F.percent_rank().over(w).alias("pct_rank"),
+        ((F.col("_rank") - 1) / F.greatest(F.col("_n") - 1, F.lit(1))).alias("pct_rank"),
     )
 
 

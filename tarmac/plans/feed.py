@@ -6,15 +6,16 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tarmac.operators import feed as fo
 from tarmac.operators.enrich import enrich
 from tarmac.plans import sqltext as q
 from tarmac.plans.gold import airline_performance
-from tarmac.sources.layers import write_table
 from tarmac.sources.tables import arrival_feed, arrival_stats
+from tarmac.sources.versions import markers, read_version, write_version
 from tarmac.sources.workspace import new_run_dir
-from tarmac.schemas import STAT_COLUMNS
+from tarmac.schemas import RAW_SCHEMA, STAT_COLUMNS
 
 DEFAULT_SINCE = _dt.datetime(2023, 7, 1, tzinfo=_dt.timezone.utc)
 
@@ -25,16 +26,29 @@ def feed_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merged_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = fo.latest_versions(arrival_feed(spark, tables_dir))
-    return fo.upsert(arrival_stats(spark, tables_dir), current)
+    feed = arrival_feed(spark, tables_dir)
+    return fo.upsert(arrival_stats(spark, tables_dir), fo.latest_versions(feed), keys=feed)
+
+
+MERGED_SCHEMA = StructType([*RAW_SCHEMA.fields, StructField("origin", StringType())])
+
+
+def merge_deliveries(spark: SparkSession, table: str, feed: DataFrame) -> None:
+    """Merge the current version of every delivered month into a stored monthly table.
+
+    The table changes at once or, if the job stops, not at all; merging the same
+    feed again leaves it as it is.
+    """
+    stored = read_version(spark, table, MERGED_SCHEMA)
+    write_version(fo.upsert(stored, fo.latest_versions(feed), keys=feed), table)
 
 
 def stats_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly table with delivered restatements merged in, stored as a new table."""
-    path = f"{new_run_dir(spark, 'stats_merge')}/arrival_stats"
-    merged = merged_stats(spark, tables_dir)
-    write_table(merged, path)
-    return spark.read.schema(merged.schema).parquet(path)
+    """The stored monthly table after delivered restatements are merged in."""
+    table = f"{new_run_dir(spark, 'stats_merge')}/arrival_stats"
+    write_version(arrival_stats(spark, tables_dir).withColumn("origin", F.lit("stats")), table)
+    merge_deliveries(spark, table, arrival_feed(spark, tables_dir))
+    return read_version(spark, table, MERGED_SCHEMA)
 
 
 def merged_airline_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,33 +69,31 @@ def enriched_increment(feed: DataFrame, since: _dt.datetime) -> DataFrame:
 def load_increment(
     spark: SparkSession, feed: DataFrame, target: str, since: _dt.datetime | None = None
 ) -> DataFrame:
-    """Append the enriched increment to ``target`` and store the new watermark beside it.
+    """Store the enriched records delivered after ``since`` under ``target``, then the new watermark.
 
-    ``since`` defaults to the watermark stored by the previous load. The
-    watermark is the largest delivery time read; a load from it finds nothing
-    new. Earlier loads are never rewritten: each load appends new files, and
-    its watermark is one more row in a small table under ``_watermarks``.
+    ``since`` defaults to the watermark stored by the previous load. The new one
+    is the largest delivery time read, kept or not, and never goes back; a load
+    from it finds nothing new. Every load has a folder of its own, named by its
+    start, so one that stopped before its watermark is replaced by its rerun.
+    Earlier loads are never rewritten.
     """
     if since is None:
         since = stored_watermark(spark, target)
     if since is None:
         raise ValueError("no watermark given and none stored yet")
+    start = F.lit(since).cast("timestamp")
     rows = enriched_increment(feed, since)
-    rows.write.mode("append").parquet(f"{target}/rows")
-    mark = rows.agg(F.max("delivered_at").alias("watermark"))
+    name = spark.range(1).select(F.unix_micros(start)).first()[0]
+    rows.write.mode("overwrite").parquet(f"{target}/rows/since={name}")
+    mark = feed.agg(F.greatest(F.max("delivered_at"), start).alias("watermark"))
     mark.write.mode("append").parquet(f"{target}/_watermarks")
     return rows
 
 
 def stored_watermark(spark: SparkSession, target: str):
     """Latest stored watermark of a load target, or None before the first load."""
-    try:
-        row = spark.read.parquet(f"{target}/_watermarks").agg(F.max("watermark")).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return None
-    return row[0] if row else None
+    marks = markers(spark, f"{target}/_watermarks", "watermark timestamp")
+    return None if marks is None else marks.agg(F.max("watermark")).first()[0]
 
 
 def incremental_feed_load(spark: SparkSession, tables_dir: str, since: _dt.datetime = DEFAULT_SINCE) -> DataFrame:

@@ -10,10 +10,9 @@
   on-time rate against the previous year present.
 
 Each builder is one aggregate (partial aggregation before the shuffle) and,
-for the ranked tables, one window over the aggregated rows. A report holds
-one row per carrier, airport or year, so once aggregated it is moved to one
-partition and ordered there (no range-partitioning sample job), and stored as
-one file.
+for the ranked tables, a distributed rank over the aggregated rows. Reports are
+sorted by range, so stored files follow one another in order and no task ever
+holds a whole report.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.enrich import enrich
 from tarmac.operators.kpis import KPI_COLUMNS, cause_mix, kpi_summary, min_volume
-from tarmac.operators.ranking import rank_whole_table, with_previous_change
+from tarmac.operators.ranking import global_rank, with_previous_change
 from tarmac.plans import sqltext as q
 from tarmac.sources.layers import read_table_at, write_table
 from tarmac.sources.tables import arrival_stats
@@ -46,29 +45,19 @@ YEARLY_TRENDS_COLUMNS = [
 ]
 
 
-def _ordered(report: DataFrame, order) -> DataFrame:
-    """A small report in one partition, sorted: stored as one ordered file.
-
-    ``repartition(1)`` (a shuffle of the finished report rows) rather than
-    ``coalesce(1)``, which would pull the final aggregation itself into one
-    task.
-    """
-    return report.repartition(1).sortWithinPartitions(*order)
-
-
 def airline_performance(silver: DataFrame) -> DataFrame:
     kpis = kpi_summary(silver, ["carrier", "carrier_name"])
-    ranked = rank_whole_table(kpis, "avg_delay_per_flight", "performance_rank")
-    return _ordered(
-        ranked.select(*AIRLINE_PERFORMANCE_COLUMNS),
-        [F.col("performance_rank"), F.col("carrier").asc_nulls_first(), F.col("carrier_name").asc_nulls_first()],
+    ranked = global_rank(kpis, "avg_delay_per_flight", "performance_rank")
+    return (
+        ranked.select(*AIRLINE_PERFORMANCE_COLUMNS)
+        .orderBy(F.col("performance_rank"), F.col("carrier").asc_nulls_first(), F.col("carrier_name").asc_nulls_first())
     )
 
 
 def delay_causes(silver: DataFrame) -> DataFrame:
-    return _ordered(
-        cause_mix(silver, ["carrier_name"]),
-        [F.col("total_delay_mins").desc_nulls_last(), F.col("carrier_name").asc_nulls_first()],
+    return (
+        cause_mix(silver, ["carrier_name"])
+        .orderBy(F.col("total_delay_mins").desc_nulls_last(), F.col("carrier_name").asc_nulls_first())
     )
 
 
@@ -77,10 +66,10 @@ def airport_rankings(silver: DataFrame, min_flights: float = AIRPORT_MIN_FLIGHTS
         silver, ["airport", "airport_name"], extra={"_flights_raw": F.sum("arr_flights")}
     )
     busy = min_volume(kpis, min_flights)
-    ranked = rank_whole_table(busy, "avg_delay_per_flight", "delay_rank", descending=True, dense=True)
-    return _ordered(
-        ranked.select(*AIRPORT_RANKINGS_COLUMNS),
-        [F.col("delay_rank"), F.col("airport").asc_nulls_first(), F.col("airport_name").asc_nulls_first()],
+    ranked = global_rank(busy, "avg_delay_per_flight", "delay_rank", descending=True, dense=True)
+    return (
+        ranked.select(*AIRPORT_RANKINGS_COLUMNS)
+        .orderBy(F.col("delay_rank"), F.col("airport").asc_nulls_first(), F.col("airport_name").asc_nulls_first())
     )
 
 
@@ -92,7 +81,7 @@ def yearly_trends(silver: DataFrame) -> DataFrame:
         relative={"yoy_delay_change_pct": "avg_delay_per_flight"},
         absolute={"yoy_on_time_change": "avg_on_time_pct"},
     )
-    return _ordered(trends.select(*YEARLY_TRENDS_COLUMNS), [F.col("year").asc_nulls_first()])
+    return trends.select(*YEARLY_TRENDS_COLUMNS).orderBy(F.col("year").asc_nulls_first())
 
 
 GOLD_BUILDERS = {

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.cleaning import filter_accounting as _filter_accounting
 from tarmac.plans import jobs
 from tarmac.plans import sqltext as q
-from tarmac.schemas import DERIVED_COLUMNS, STAT_COLUMNS
+from tarmac.schemas import BRONZE_SCHEMA, DERIVED_COLUMNS, STAT_COLUMNS, STORED_SILVER_SCHEMA
 from tarmac.sources.csv_export import read_export_files, write_export_files
 from tarmac.sources.layers import layer_summary, read_bronze, read_silver_years, write_year_partitions
 from tarmac.sources.tables import arrival_csv_lines, arrival_feed, arrival_stats
@@ -49,7 +49,7 @@ def _stored_silver_from_stats(spark: SparkSession, tables_dir: str, label: str)
 def silver_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich ``arrival_stats`` into year-partitioned Silver; return the stored rows."""
     path = _stored_silver_from_stats(spark, tables_dir, "silver")
-    return jobs.silver_rows_of(spark, path)
+    return jobs.silver_rows_of(spark, path).drop("ingested_at")  # these rows never were in the archive
 
 
 def filter_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,8 +111,8 @@ def layer_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the raw and Silver layers, then describe each as read back."""
     paths = layer_paths(new_run_dir(spark, "readback"))
     jobs.refresh(spark, arrival_csv_lines(spark, tables_dir), paths, bronze=True, silver=True)
-    return layer_summary(spark, paths["bronze"], "bronze").unionByName(
-        layer_summary(spark, paths["silver"], "silver")
+    return layer_summary(spark, paths["bronze"], "bronze", BRONZE_SCHEMA).unionByName(
+        layer_summary(spark, paths["silver"], "silver", STORED_SILVER_SCHEMA)
     )
 
 

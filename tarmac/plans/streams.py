@@ -23,7 +23,7 @@ from tarmac.sources.workspace import new_run_dir
 from tarmac.streaming import counts as sc
 from tarmac.streaming.enrich import ALERT_COLUMNS, ENRICHED_COLUMNS, append_to_files, enriched_records, severe_alerts
 from tarmac.streaming.source import delivery_stream
-from tarmac.streaming.upsert import upsert_stream
+from tarmac.streaming.upsert import read_current, upsert_stream
 from tarmac.streaming.versions import DELTA_SCHEMA, current_version_deltas
 
 # A reporting month closes this many days after it ends (deliveries later
@@ -87,7 +87,7 @@ def streaming_upsert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-upsert")
     table, ckpt = posixpath.join(run, "current"), posixpath.join(run, "checkpoint")
     _run(upsert_stream(_feed(spark, tables_dir), table, ckpt))
-    return spark.read.parquet(table).select(*RECORD_COLUMNS)
+    return read_current(spark, table)
 
 
 def _deltas_to_files(spark: SparkSession, tables_dir: str, label: str, close_after_days: int | None) -> DataFrame:

@@ -70,19 +70,14 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Stored Silver with ``year`` recovered from the folder names (last column).
+    """Stored Silver with its declared schema, ``year`` last (from the folder names).
 
-    The schema comes from the stored files, so Silver built from rows
-    without an archive time has no ``ingested_at``. When nothing has been
-    stored yet (an empty first batch writes no files) the declared schema
-    gives an empty table instead of a schema-inference error.
+    Columns that no stored batch has, such as ``ingested_at`` for rows that
+    never were in the archive, read as null. A folder without files is an empty
+    table; a path that doesn't exist is an error, so a mistyped path never
+    passes for an empty layer.
     """
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "UNABLE_TO_INFER_SCHEMA" not in str(err) and "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], STORED_SILVER_SCHEMA)
+    return read_table_at(spark, path, STORED_SILVER_SCHEMA)
 
 
 def read_silver_years(spark: SparkSession, path: str, years) -> DataFrame:

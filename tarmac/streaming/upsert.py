@@ -1,20 +1,22 @@
 """Merge each micro-batch into a table of current monthly records.
 
-The table is stored partitioned by reporting year and month. A micro-batch
-rewrites only the months it touches: it reads the stored rows of those
-months, keeps per grain the record delivered last (ties to the larger id),
-and replaces just those month folders with a dynamic partition overwrite.
-Replaying a batch picks the same winners again, so the merge is idempotent
-and a restart after a failed batch converges to the same table.
+Rows are stored by version, reporting year and month. A micro-batch rewrites
+only the months it touches: it reads their current rows, keeps per grain the
+record delivered last (ties to the larger id), and writes them as a new version.
+A log of one row per month and version, appended last, switches readers to it.
+A batch that stops before its log entry changes nothing, and replaying a batch
+picks the same winners again, so every restart converges to the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tarmac.operators.feed import RECORD_COLUMNS, with_grain
 from tarmac.schemas import FEED_SCHEMA, GRAIN_COLUMNS
+from tarmac.sources.versions import markers
 
 _STORED = [f for f in FEED_SCHEMA.fields if f.name in RECORD_COLUMNS]
 
@@ -27,31 +29,35 @@ def _latest_per_grain(df: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"cur.{c}").alias(c) if c in rest else F.col(c) for c in RECORD_COLUMNS])
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table).select(*RECORD_COLUMNS)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return None
+_LOG = "version long, year int, month int"
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current record of every grain merged so far."""
+    log = markers(spark, f"{table}/log", _LOG)
+    if log is None:
+        return spark.createDataFrame([], StructType(_STORED)).select(*RECORD_COLUMNS)
+    newest = log.groupBy("year", "month").agg(F.max("version").alias("version"))
+    rows = spark.read.schema(StructType([*_STORED, StructField("version", LongType())])).parquet(f"{table}/rows")
+    return rows.join(newest, ["version", "year", "month"], "left_semi").select(*RECORD_COLUMNS)
 
 
 def merge_batch(batch: DataFrame, table: str) -> None:
     """Upsert one batch of records into the stored table by grain."""
     spark = batch.sparkSession
     incoming = with_grain(batch.select(*RECORD_COLUMNS))
-    stored = read_current(spark, table)
-    if stored is not None:
-        months = incoming.select("year", "month").distinct()
-        touched = stored.join(months, ["year", "month"], "left_semi").select(*RECORD_COLUMNS)
-        incoming = incoming.unionByName(touched)
-    merged = _latest_per_grain(incoming)
+    months = incoming.select("year", "month").distinct()
+    touched = read_current(spark, table).join(months, ["year", "month"], "left_semi").select(*RECORD_COLUMNS)
+    log = markers(spark, f"{table}/log", _LOG)
+    version = 1 + (0 if log is None else log.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0])
+    merged = _latest_per_grain(incoming.unionByName(touched)).withColumn("version", F.lit(version).cast("long"))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .parquet(table)
+        .partitionBy("version", "year", "month")
+        .parquet(f"{table}/rows")
     )
+    months.select(F.lit(version).cast("long").alias("version"), "year", "month").coalesce(1).write.mode("append").parquet(f"{table}/log")
 
 
 def upsert_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):

@@ -152,3 +152,68 @@ def test_incremental_load_stores_its_watermark(spark, tmp_path):
     assert mark == feed.agg(F.max("delivered_at")).first()[0]
     assert load_increment(spark, feed, target).count() == 0
     assert spark.read.parquet(f"{target}/rows").count() == first
+
+
+def test_incremental_load_reruns_after_a_stop(spark, tmp_path):
+    import datetime as dt
+
+    from conftest import tables
+    from tarmac.plans.feed import enriched_increment, load_increment, stored_watermark
+    from tarmac.sources.tables import arrival_feed
+
+    feed, target = arrival_feed(spark, tables("sf0.01")), str(tmp_path / "loads")
+    since = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
+    # A load that stored its rows but not its watermark.
+    load_increment(spark, feed, target, since)
+    stopped = str(tmp_path / "stopped")
+    folder = [p.name for p in (tmp_path / "loads" / "rows").iterdir() if p.is_dir()]
+    enriched_increment(feed, since).write.parquet(f"{stopped}/rows/{folder[0]}")
+    load_increment(spark, feed, stopped, since)
+    rows = spark.read.parquet(f"{stopped}/rows")
+    assert rows.count() == rows.select("feed_id").distinct().count() > 0
+    # Records without flights are dropped, but they were read.
+    none = feed.withColumn("arr_flights", F.lit(0.0))
+    load_increment(spark, none, str(tmp_path / "none"), since)
+    assert stored_watermark(spark, str(tmp_path / "none")) == feed.agg(F.max("delivered_at")).first()[0]
+
+
+def test_missing_silver_never_empties_reports(spark, tmp_path):
+    from conftest import tables
+    from pyspark.errors import AnalysisException
+    from tarmac.plans import jobs
+    from tarmac.sources.tables import arrival_csv_lines, arrival_stats
+    from tarmac.sources.workspace import layer_paths
+
+    paths = layer_paths(str(tmp_path))
+    stats = arrival_stats(spark, tables("sf0.001"))
+    jobs.reload_years(spark, stats, paths["silver"])
+    jobs.publish_gold(spark, paths["silver"], paths)
+    before = spark.read.parquet(paths["airline_performance"]).count()
+    lines = arrival_csv_lines(spark, tables("sf0.001"))
+    with pytest.raises(AnalysisException):
+        jobs.refresh(spark, lines, paths | {"silver": str(tmp_path / "mistyped")}, gold=True)
+    assert spark.read.parquet(paths["airline_performance"]).count() == before > 0
+    empty = str(tmp_path / "empty")
+    jobs.reload_years(spark, stats.limit(0), empty)
+    assert read_silver(spark, empty).count() == 0
+    only_null = str(tmp_path / "null-years")
+    jobs.reload_years(spark, stats.withColumn("year", F.lit(None).cast("int")), only_null)
+    assert dict(read_silver(spark, only_null).dtypes)["year"] == "int"
+
+
+def test_merge_replaces_the_table_at_once_and_repeats_safely(spark, tmp_path):
+    from conftest import rows_of, same_rows, tables
+    from tarmac.plans.feed import MERGED_SCHEMA, merge_deliveries
+    from tarmac.sources.tables import arrival_feed, arrival_stats
+    from tarmac.sources.versions import read_version, write_version
+
+    table, feed = str(tmp_path / "stats"), arrival_feed(spark, tables("sf0.001"))
+    write_version(arrival_stats(spark, tables("sf0.001")).withColumn("origin", F.lit("stats")), table)
+    before = rows_of(read_version(spark, table, MERGED_SCHEMA))
+    # A write that stopped before its marker.
+    spark.range(3).write.parquet(f"{table}/v2")
+    assert same_rows(before, rows_of(read_version(spark, table, MERGED_SCHEMA)))
+    merge_deliveries(spark, table, feed)
+    once = rows_of(read_version(spark, table, MERGED_SCHEMA))
+    merge_deliveries(spark, table, feed)
+    assert same_rows(once, rows_of(read_version(spark, table, MERGED_SCHEMA))) and len(once) > len(before) / 2

@@ -34,10 +34,20 @@ def test_report_scan_reads_only_needed_columns(spark):
         assert used in schema
 
 
-def test_ranked_report_scans_once_through_its_checkpoint(spark):
+def test_ranked_reports_never_enter_one_task(spark):
     silver = enrich(arrival_stats(spark, tables("sf0.01")), stamp_time=False)
-    plan = _plan(gold.airline_performance(silver))
-    assert "FileScan" not in plan and "Scan ExistingRDD" in plan
+    for build in (gold.airline_performance, gold.airport_rankings):
+        lines = _plan(build(silver)).split("\n")
+        whole = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+        # Only totals per range and partial quantiles meet in one task.
+        assert all(any(x in lines[i + 1] for x in ("percentile_approx", "sum(_n", "HashAggregate(keys=[_b")) for i in whole), [lines[i + 1] for i in whole]
+
+
+def test_current_versions_take_one_shuffle(spark):
+    from tarmac.operators.feed import latest_versions
+    from tarmac.sources.tables import arrival_feed
+
+    assert _plan(latest_versions(arrival_feed(spark, tables("sf0.01")))).count("Exchange") == 1
 
 
 def test_aggregates_are_partial_before_the_shuffle(spark):

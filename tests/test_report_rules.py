@@ -106,13 +106,15 @@ def test_global_rank_equals_a_window_rank(spark, descending, dense):
     assert got == want
 
 
-def test_whole_table_rank_takes_the_same_result_either_way(spark):
+@pytest.mark.parametrize("dense", [False, True])
+def test_global_rank_within_partitions(spark, dense):
     import random
 
-    from tarmac.operators.ranking import rank_whole_table
+    from tarmac.operators.ranking import global_rank, with_rank
 
     rng = random.Random(4)
-    df = spark.createDataFrame([(i, float(rng.randint(0, 30))) for i in range(500)], "id long, v double")
-    one_task = {r["id"]: r["r"] for r in rank_whole_table(df, "v", "r", descending=True, dense=True).collect()}
-    spread = {r["id"]: r["r"] for r in rank_whole_table(df, "v", "r", True, True, single_task_limit=0).collect()}
-    assert one_task == spread
+    years = [None, 2019, 2020]
+    df = spark.createDataFrame([(i, rng.choice(years), float(rng.randint(0, 30))) for i in range(900)], "id long, year int, v double")
+    got = {r["id"]: r["r"] for r in global_rank(df, "v", "r", True, dense, partition_by=["year"]).collect()}
+    want = {r["id"]: r["r"] for r in with_rank(df, "v", "r", True, dense, partition_by=["year"]).collect()}
+    assert got == want

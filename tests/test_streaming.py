@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of, same_rows, tables
 from tarmac.operators import feed as fo
+from tarmac.operators.feed import RECORD_COLUMNS
 from tarmac.operators.enrich import enrich
 from tarmac.sources.tables import arrival_feed
 from tarmac.streaming.enrich import ENRICHED_COLUMNS, append_to_files, enriched_records
 from tarmac.streaming.source import delivery_stream
-from tarmac.streaming.upsert import merge_batch, upsert_stream
+from tarmac.streaming.upsert import merge_batch, read_current, upsert_stream
 from tarmac.streaming.versions import current_version_deltas
 
 
@@ -61,7 +62,7 @@ def test_upsert_over_many_batches_equals_latest_versions(spark, landing, tmp_pat
     table, ckpt = str(tmp_path / "current"), str(tmp_path / "ckpt")
     upsert_stream(delivery_stream(spark, folder, max(1, n_files // 7)), table, ckpt).awaitTermination()
     latest = fo.latest_versions(arrival_feed(spark, tables("sf0.01"))).drop("versions")
-    got = rows_of(spark.read.parquet(table).select(*latest.columns))
+    got = rows_of(read_current(spark, table).select(*latest.columns))
     assert same_rows(got, rows_of(latest))
 
 
@@ -69,9 +70,25 @@ def test_upsert_replay_is_idempotent(spark, tmp_path):
     table = str(tmp_path / "current")
     batch = arrival_feed(spark, tables("sf0.001"))
     merge_batch(batch, table)
-    once = rows_of(spark.read.parquet(table))
+    once = rows_of(read_current(spark, table))
     merge_batch(batch, table)
-    assert same_rows(once, rows_of(spark.read.parquet(table)))
+    assert same_rows(once, rows_of(read_current(spark, table)))
+
+
+def test_merge_that_stops_before_its_log_entry_changes_nothing(spark, tmp_path):
+    table = str(tmp_path / "current")
+    feed = arrival_feed(spark, tables("sf0.001"))
+    early, late = feed.where("delivered_at < '2023-01-01'"), feed.where("delivered_at >= '2023-01-01'")
+    merge_batch(early, table)
+    once = rows_of(read_current(spark, table))
+    # What a merge leaves that stopped after its rows: a version without a log entry.
+    late.select(*RECORD_COLUMNS).withColumn("version", F.lit(2)).write.mode("append").partitionBy(
+        "version", "year", "month"
+    ).parquet(f"{table}/rows")
+    assert same_rows(once, rows_of(read_current(spark, table)))
+    merge_batch(late, table)
+    latest = fo.latest_versions(feed).drop("versions")
+    assert same_rows(rows_of(read_current(spark, table).select(*latest.columns)), rows_of(latest))
 
 
 def test_current_version_deltas_sum_to_current_records(spark, landing, tmp_path):
