@@ -100,7 +100,7 @@ def incremental_feed_load(spark: SparkSession, tables_dir: str, since: _dt.datet
     """Load records delivered after ``since``; return what the load stored."""
     target = new_run_dir(spark, "incremental")
     rows = load_increment(spark, arrival_feed(spark, tables_dir), target, since)
-    return spark.read.schema(rows.schema).parquet(f"{target}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{target}/rows").select(*rows.columns)
 
 
 def feed_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
