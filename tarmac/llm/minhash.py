@@ -4,8 +4,9 @@ A document's signature comes from one permutation: its shingle hashes are
 dealt into bins, each bin keeps its smallest, and an empty bin borrows from a
 bin picked by a hash of its own number (optimal densification). Groups of bins
 form bands; documents that agree on a band share a bucket. In a bucket each
-document is compared with the bucket's centre only, not with all others, and
-every candidate pair is confirmed on the full shingle sets.
+document is compared with the bucket's centre only, not with all others. Pairs
+whose signatures agree in far fewer bins than similar sets ever do are left out,
+and every other candidate pair is confirmed on the full shingle sets.
 
 A pair whose members both differ from the centre would be missed by that, so
 buckets in which more than one component is left go on with further centres,
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
@@ -32,7 +33,12 @@ BANDS, BAND = 28, 4
 LETTERS = letter_table(b"\x00 \t\n\x0b\x0c\r")
 
 _SIGNATURE = (
-    StructType().add("n", IntegerType()).add("set_a", LongType()).add("set_b", LongType()).add("bands", ArrayType(LongType()))
+    StructType()
+    .add("n", IntegerType())
+    .add("set_a", LongType())
+    .add("set_b", LongType())
+    .add("bands", ArrayType(LongType()))
+    .add("sketch", ArrayType(LongType()))
 )
 
 _U = np.uint64
@@ -66,8 +72,8 @@ def _borrowed(attempt: int, bins: int) -> np.ndarray:
     return (mix(own * _U(0x10001) + _U(attempt + 1)) % _U(bins)).astype(np.int64)
 
 
-def bands(sets: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """The band keys of each set (one row per set; sets without shingles must be left out)."""
+def signatures(sets: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The smallest hash in each bin of each set (one row per set; sets without shingles must be left out)."""
     n, bins = len(cuts) - 1, BANDS * BAND
     owner = np.repeat(np.arange(n), np.diff(cuts))
     place = owner * bins + (((sets >> _U(32)) * _U(bins)) >> _U(32)).astype(np.int64)
@@ -80,14 +86,24 @@ def bands(sets: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         found = filled[source]
         signature[empty[found]] = signature[source[found]]
         empty, attempt = empty[~found], attempt + 1
-    rows = signature.reshape(n, BANDS, BAND)
+    return signature.reshape(n, bins)
+
+
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """One byte of each bin's hash, eight to a number."""
+    return (mix(signature) & _U(0xFF)).astype(np.uint8).view("<i8")
+
+
+def bands(signature: np.ndarray) -> np.ndarray:
+    """The band keys of each signature."""
+    rows = signature.reshape(len(signature), BANDS, BAND)
     return mix((rows * _PLACE[:BAND]).sum(2, dtype=_U) + np.arange(1, BANDS + 1, dtype=_U) * _PLACE[4])
 
 
 @F.arrow_udf(_SIGNATURE)
 def _signatures(texts: pa.Array) -> pa.Array:
     data, ends = utf8(texts)
-    size, set_a, set_b, keys = [], [], [], []
+    size, set_a, set_b, keys, bytes_ = [], [], [], [], [np.empty(0, np.int64)]
     for a, b in blocks(ends):
         sets, cuts = shingle_sets(data[ends[a] : ends[b]], ends[a : b + 1] - ends[a])
         n = np.diff(cuts)
@@ -98,12 +114,16 @@ def _signatures(texts: pa.Array) -> pa.Array:
             if some.any():
                 sums[some] = np.add.reduceat(mix(sets + _PLACE[salt]), cuts[:-1][some])
             out.append(sums)
-        keys.append(bands(sets, np.append(cuts[:-1][some], cuts[-1])).ravel())
+        signature = signatures(sets, np.append(cuts[:-1][some], cuts[-1]))
+        keys.append(bands(signature).ravel())
+        bytes_.append(sketches(signature).ravel())
     join = lambda parts: np.concatenate(parts) if parts else np.empty(0, _U)
     size = join(size).astype(np.int64)
     cuts = np.append(0, np.cumsum((size > 0) * BANDS))
     columns = [pa.array(size, pa.int32()), pa.array(join(set_a).view(np.int64)), pa.array(join(set_b).view(np.int64))]
-    return pa.StructArray.from_arrays([*columns, lists(join(keys).view(np.int64), cuts, pa.int64())], ["n", "set_a", "set_b", "bands"])
+    columns.append(lists(join(keys).view(np.int64), cuts, pa.int64()))
+    columns.append(lists(np.concatenate(bytes_), cuts // BANDS * (BANDS * BAND // 8), pa.int64()))
+    return pa.StructArray.from_arrays(columns, _SIGNATURE.names)
 
 
 @F.arrow_udf(ArrayType(LongType()))
@@ -133,7 +153,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 75, doc_id: str = "doc_id
     signed = stored(texts.select("id", _signatures("text").alias("s")).select("id", "s.*"), "signatures")
     usable = signed.where(F.col("id").isNotNull() & (F.col("n") > 0))
     sets = stored(
-        usable.groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands")),
+        usable.groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
         "distinct-sets",
     )
     labels = _components(texts, sets, similarity)
@@ -143,7 +163,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 75, doc_id: str = "doc_id
         .select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     )
     return (
-        signed.drop("bands")
+        signed.drop("bands", "sketch")
         .join(named, ["set_a", "set_b"], "left")
         .select(
             F.col("id").alias("doc_id"),
@@ -158,7 +178,8 @@ def _components(texts: DataFrame, sets: DataFrame, similarity: int) -> DataFrame
     """Components of the distinct ``sets``, by their ids."""
     dealt = sets.select("id", "n", F.explode("bands").alias("bucket"))
     shared = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
-    members = stored(dealt.join(shared, "bucket"), "buckets").withColumn("component", F.col("id"))
+    members = stored(dealt.join(shared, "bucket").join(sets.select("id", "sketch"), "id"), "buckets")
+    members = members.withColumn("component", F.col("id"))
     wanted = sets.join(members.select("id").distinct(), "id").select("id", "set_a", "set_b")
     shingles = stored(
         texts.join(wanted, "id")
@@ -175,12 +196,13 @@ def _components(texts: DataFrame, sets: DataFrame, similarity: int) -> DataFrame
         if members.isEmpty():
             break
         centre = members.groupBy("bucket", F.pmod(F.xxhash64("id", F.lit(width)), F.lit(width)).alias("part")).agg(
-            F.min(F.struct("id", "n", "component")).alias("centre")
+            F.min(F.struct("id", "n", "component", "sketch")).alias("centre")
         )
         pairs = (
             members.join(centre, "bucket")
             .where("component != centre.component")
             .where(100 * F.least("n", "centre.n").cast("long") >= similarity * F.greatest("n", "centre.n").cast("long"))
+            .where(_may_be_similar(similarity))
             .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
             .distinct()
         )
@@ -198,6 +220,24 @@ def _components(texts: DataFrame, sets: DataFrame, similarity: int) -> DataFrame
     return labels if labels is not None else sets.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
 
 
+def _may_be_similar(similarity: int) -> Column:
+    """False if a member's sketch agrees with the centre's in too few bins.
+
+    The limit lies five standard deviations below what sets of the given
+    similarity agree in on average. A set of n shingles fills a share
+    1 - exp(-n / bins) of the bins; only these are independent.
+    """
+    bins, ratio = BANDS * BAND, similarity / 100
+    differ = F.lit(0)
+    for k in range(bins // 8):
+        x = F.col("sketch")[k].bitwiseXOR(F.col("centre.sketch")[k])
+        for shift in (4, 2, 1):  # gathers the bits of each byte in its lowest
+            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
+        differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
+    filled = bins * (1 - F.exp(-F.least("n", "centre.n") / bins))
+    return bins - differ >= bins * (ratio - 5 * F.sqrt(ratio * (1 - ratio) / filled))
+
+
 def _confirmed(pairs: DataFrame, shingles: DataFrame, similarity: int) -> DataFrame:
     """The ``pairs`` whose full sets are similar enough."""
     common = F.size(F.array_intersect("left", "right")).cast("long")
