@@ -8,9 +8,10 @@ document is compared with the bucket's centre only, not with all others, and
 every candidate pair is confirmed on the full shingle sets.
 
 A pair whose members both differ from the centre would be missed by that, so
-buckets in which more than one component is left go on with further centres,
-eight times as many each round, until all their documents are in one component
-or have been a centre.
+a bucket in which several components are left is compared in full: its shingle
+sets are packed into blocks of bounded size, and the overlaps of all sets of two
+blocks are one matrix product. No pair becomes a row; a block returns at most one
+edge for each of its documents.
 """
 
 from __future__ import annotations
@@ -28,6 +29,12 @@ from tarmac.llm.text_bytes import blocks, letter_table, lists, mix, utf8, word_h
 #: Bands and bins per band: two sets of similarity 0.75 share no bucket once in 40,000 cases.
 BANDS, BAND = 28, 4
 
+#: Shingles in a block, about; every document counts for DOCUMENT more, which bounds a block's documents.
+BLOCK, DOCUMENT = 1 << 15, 64
+
+#: Columns of a block's matrix that are filled at a time.
+COLUMNS = 1 << 12
+
 #: Words end at ASCII white space.
 LETTERS = letter_table(b"\x00 \t\n\x0b\x0c\r")
 
@@ -157,45 +164,110 @@ def near_duplicates(docs: DataFrame, similarity: int = 75, doc_id: str = "doc_id
 def _components(texts: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Components of the distinct ``sets``, by their ids."""
     dealt = sets.select("id", "n", F.explode("bands").alias("bucket"))
-    shared = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
-    members = stored(dealt.join(shared, "bucket"), "buckets").withColumn("component", F.col("id"))
-    wanted = sets.join(members.select("id").distinct(), "id").select("id", "set_a", "set_b")
+    centres = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min(F.struct("id", "n")).alias("centre"))
+    others = stored(dealt.join(centres.where("members > 1").drop("members"), "bucket").where("id != centre.id"), "buckets")
+    candidates = others.select("id").union(others.select("centre.id")).distinct()
     shingles = stored(
-        texts.join(wanted, "id")
+        texts.join(sets.join(candidates, "id").select("id", "set_a", "set_b"), "id")
         .select("id", "set_a", "set_b", _shingles("text").alias("shingles"), _signatures("text").alias("s"))
         .where("set_a = s.set_a and set_b = s.set_b")
         .groupBy("id")
         .agg(F.first("shingles").alias("shingles")),
         "shingles",
     )
-    labels, links, width = None, None, 1
-    while True:
-        mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = stored(members.join(mixed.where("low < high").select("bucket"), "bucket"), "open-buckets")
-        if members.isEmpty():
-            break
-        centre = members.groupBy("bucket", F.pmod(F.xxhash64("id", F.lit(width)), F.lit(width)).alias("part")).agg(
-            F.min(F.struct("id", "n", "component")).alias("centre")
-        )
-        pairs = (
-            members.join(centre, "bucket")
-            .where("component != centre.component")
-            .where(100 * F.least("n", "centre.n").cast("long") >= similarity * F.greatest("n", "centre.n").cast("long"))
-            .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-            .distinct()
+    pairs = (
+        others.where(100 * F.least("n", "centre.n").cast("long") >= similarity * F.greatest("n", "centre.n").cast("long"))
+        .select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
+        .distinct()
+    )
+    links = stored(_confirmed(pairs, shingles, similarity), "near-links")
+    labels = connected_components(links).withColumnRenamed("node", "id")
+    labelled = others.join(labels, "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))
+    return connected_components(links.union(_links_in_buckets(labelled, shingles, similarity)))
+
+
+def _links_in_buckets(members: DataFrame, shingles: DataFrame, similarity: int, block: int = BLOCK) -> DataFrame:
+    """Edges (``a``, ``b``) that join all ``members`` of a bucket which are linked across their components.
+
+    Of buckets with the same members only one is compared.
+    """
+    mixed = (
+        members.groupBy("bucket")
+        .agg(
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.count(F.lit(1)).alias("members"),
+            F.bit_xor(F.xxhash64("id")).alias("ids_a"),
+            F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("ids_b"),
+            F.ceil(F.sum(F.col("n").cast("long") + DOCUMENT) / block).alias("parts"),
         )
-        new = stored(_confirmed(pairs, shingles, similarity), "near-links")
-        links = new if links is None else links.union(new)
-        labels = connected_components(links)
-        tried = centre.select("bucket", F.col("centre.id").alias("id"))
-        members = (
-            members.drop("component")
-            .join(tried, ["bucket", "id"], "left_anti")
-            .join(labels.withColumnRenamed("node", "id"), "id", "left")
-            .withColumn("component", F.coalesce("component", "id"))
+        .where("low < high")
+        .groupBy("members", "ids_a", "ids_b")
+        .agg(F.min(F.struct("bucket", "parts")).alias("first"))
+        .select("first.*")
+    )
+    packed = stored(
+        members.join(mixed, "bucket")
+        .join(shingles, "id")
+        .groupBy("bucket", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+        .agg(F.collect_list(F.struct("id", "component", "shingles")).alias("sets")),
+        "blocks",
+    )
+    left, right = packed.alias("left"), packed.alias("right")
+    across = left.join(right, F.col("left.bucket") == F.col("right.bucket")).where("left.part < right.part")
+    compared = packed.select("sets").union(across.select(F.concat("left.sets", "right.sets")))
+    edges = compared.select(F.explode(_edges("sets", F.lit(similarity))).alias("edge")).select("edge.*").distinct()
+    return stored(edges, "near-links")
+
+
+@F.arrow_udf(ArrayType(StructType().add("a", LongType()).add("b", LongType())))
+def _edges(blocks: pa.Array, similarity: pa.Array) -> pa.Array:
+    found = []
+    for block in blocks:
+        ids, components, sets = (block.values.flatten()[k] for k in range(3))
+        ids = ids.to_numpy(zero_copy_only=False)
+        root = linked_rows(
+            components.to_numpy(zero_copy_only=False),
+            sets.value_lengths().to_numpy(zero_copy_only=False),
+            sets.flatten().to_numpy(zero_copy_only=False),
+            similarity[0].as_py(),
         )
-        width *= 8
-    return labels if labels is not None else sets.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
+        joined = np.flatnonzero(root != np.arange(len(root)))
+        found.append((ids[root[joined]], ids[joined]))
+    a, b = (np.concatenate([x[k] for x in found]) if found else np.empty(0, np.int64) for k in range(2))
+    ends = np.append(0, np.cumsum([len(x[0]) for x in found]))
+    pairs = pa.StructArray.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pairs)
+
+
+def linked_rows(components: np.ndarray, sizes: np.ndarray, values: np.ndarray, similarity: int) -> np.ndarray:
+    """For each set the first one that it reaches over links between different ``components``.
+
+    ``values`` holds the sets one after the other, ``sizes`` their lengths.
+    """
+    n = len(sizes)
+    _, column, count = np.unique(values, return_inverse=True, return_counts=True)
+    shared = (count > 1)[column]
+    column, row = (np.cumsum(count > 1) - 1)[column[shared]], np.repeat(np.arange(n), sizes)[shared]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    common = np.zeros((n, n))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, (first, first + COLUMNS))
+        holds = np.zeros((n, COLUMNS), np.float32)
+        holds[row[a:b], column[a:b] - first] = 1
+        common += holds @ holds.T
+    linked = 100 * common >= similarity * (sizes[:, None] + sizes - common)
+    a, b = np.nonzero(linked & (components[:, None] != components))
+    root = np.arange(n)
+    while len(a):
+        lower = root.copy()
+        np.minimum.at(lower, a, root[b])
+        lower = lower[lower]
+        if (lower == root).all():
+            break
+        root = lower
+    return root
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, similarity: int) -> DataFrame:

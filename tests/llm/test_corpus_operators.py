@@ -141,6 +141,28 @@ def test_near_duplicates_equal_all_pairs(docs, none, rows):
     assert minhash.near_duplicates(none).count() == 0
 
 
+def test_one_bucket_compared_in_many_blocks_loses_no_link(spark):
+    """Rows drift from one text to another, so most pairs of the bucket are too far apart."""
+    rng = random.Random(5)
+    sets = {i: list(range(3 * i, 3 * i + 40)) for i in range(30)} | {100 + i: rng.sample(range(200), 30) for i in range(20)}
+    shingles = spark.createDataFrame(list(sets.items()), "id long, shingles array<long>")
+    members = shingles.selectExpr("1L bucket", "id", "size(shingles) n", "id component")
+    members = members.union(members.selectExpr("2L", "id", "n", "component"))
+    root = {i: 0 if i < 100 else i for i in sets}
+    for block in (200, 1000, minhash.BLOCK):
+        edges = minhash._links_in_buckets(members, shingles, 75, block)
+        found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
+        assert {i: found.get(i, i) for i in sets} == root
+    one = members.withColumn("component", F.lit(0).cast("long"))
+    assert minhash._links_in_buckets(one, shingles, 75).isEmpty()
+
+
+def test_sets_are_compared_over_many_columns_at_a_time():
+    sets = [np.arange(0, 9000), np.arange(1000, 10000), np.arange(20000, 29000), np.arange(0), np.arange(500, 9500)]
+    found = minhash.linked_rows(np.array([0, 1, 2, 3, 0]), np.array([len(s) for s in sets]), np.concatenate(sets), 75)
+    assert found.tolist() == [0, 0, 2, 3, 0]
+
+
 def test_similar_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((40, 16))
