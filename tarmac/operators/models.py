@@ -8,8 +8,6 @@ Models are Spark ML estimators, trained and applied on the executors.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -211,19 +209,3 @@ def kmeans_airports(profiles: DataFrame, k: int = 5, max_rounds: int = 100) -> D
         previous, centers = centers, moved
     cluster, distance = _nearest_from(F.col("profile"), F.col("c"))
     return with_centers(centers, previous).select("airport", cluster.alias("cluster"), distance.alias("distance"))
-
-
-def roc_auc(scored: DataFrame, score: str, label: str) -> float:
-    """Area under the ROC curve, ties counted half (Mann-Whitney), computed in Spark."""
-    ranked = scored.select(F.col(score).alias("s"), F.col(label).alias("y")).where(F.col("s").isNotNull())
-    by_score = ranked.groupBy("s").agg(F.sum("y").alias("pos"), F.sum(1 - F.col("y")).alias("neg"))
-    w = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    cum = by_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0.0)))
-    agg = cum.agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("num"),
-        F.sum("pos").alias("p"),
-        F.sum("neg").alias("n"),
-    ).first()
-    if not agg["p"] or not agg["n"]:
-        return math.nan
-    return float(agg["num"]) / (float(agg["p"]) * float(agg["n"]))

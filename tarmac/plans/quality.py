@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import quality as qo
 from tarmac.plans import sqltext as q
+from tarmac.schemas import MEASURE_COLUMNS
 from tarmac.sources.csv_export import audit_export_lines
 from tarmac.sources.layers import write_partitioned
 from tarmac.sources.tables import arrival_csv_lines, arrival_stats
@@ -75,11 +76,6 @@ def csv_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL: each statement restates the query above it over the input
 # tables; the test suite runs it on DuckDB and compares results.
 
-_MEASURES = [
-    "arr_flights", "arr_del15", "carrier_ct", "weather_ct", "nas_ct", "security_ct", "late_aircraft_ct",
-    "arr_cancelled", "arr_diverted", "arr_delay", "carrier_delay", "weather_delay", "nas_delay",
-    "security_delay", "late_aircraft_delay",
-]
 _SIX = ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay", "arr_delay"]
 
 _RULES_SQL = {
@@ -87,8 +83,8 @@ _RULES_SQL = {
     "bad_month": "coalesce(NOT (month BETWEEN 1 AND 12), false)",
     "no_flights": "(arr_flights IS NULL OR isnan(arr_flights) OR arr_flights <= 0)",
     "fractional_flights": "coalesce(isfinite(arr_flights) AND arr_flights % 1 <> 0, false)",
-    "nan_measure": "(" + " OR ".join(f"coalesce(isnan({c}), false)" for c in _MEASURES) + ")",
-    "negative_measure": "(" + " OR ".join(f"coalesce({c} < 0 AND NOT isnan({c}), false)" for c in _MEASURES) + ")",
+    "nan_measure": "(" + " OR ".join(f"coalesce(isnan({c}), false)" for c in MEASURE_COLUMNS) + ")",
+    "negative_measure": "(" + " OR ".join(f"coalesce({c} < 0 AND NOT isnan({c}), false)" for c in MEASURE_COLUMNS) + ")",
     "del15_above_flights": "coalesce(NOT isnan(arr_del15) AND NOT isnan(arr_flights) AND arr_del15 > arr_flights, false)",
     "cancelled_above_flights": "coalesce(NOT isnan(arr_cancelled) AND NOT isnan(arr_flights) AND arr_cancelled > arr_flights, false)",
     "cause_minutes_mismatch": "coalesce(" + " AND ".join(f"NOT isnan({c})" for c in _SIX)

@@ -77,10 +77,19 @@ def test_forecast_beats_repeating_the_last_value(spark):
     assert r["mae"] < r["naive"]
 
 
+def _roc_auc(rows, score, label):
+    """Area under the ROC curve from mean ranks, so that ties count half; rows without a score are left out."""
+    scored = rows[rows[score].notna()]
+    positive = scored[label] == 1
+    n, p = len(scored), int(positive.sum())
+    return (scored[score].rank()[positive].sum() - p * (p + 1) / 2) / (p * (n - p))
+
+
 def test_classifier_beats_previous_value_ranking(spark):
     scored = mo.severe_month_scores(silver_rows(spark, tables("sf0.01")))
     assert scored.where((F.col("p_severe") < 0) | (F.col("p_severe") > 1)).count() == 0
-    assert mo.roc_auc(scored, "p_severe", "_label") > mo.roc_auc(scored, "_baseline", "_label")
+    rows = scored.select("p_severe", "_baseline", "_label").toPandas()
+    assert _roc_auc(rows, "p_severe", "_label") > _roc_auc(rows, "_baseline", "_label")
 
 
 def test_kmeans_matches_a_direct_computation(spark):
