@@ -23,8 +23,7 @@ from tarmac.sources.workspace import new_run_dir
 from tarmac.streaming import counts as sc
 from tarmac.streaming.enrich import ALERT_COLUMNS, ENRICHED_COLUMNS, append_to_files, enriched_records, severe_alerts
 from tarmac.streaming.source import delivery_stream
-from tarmac.streaming.upsert import read_current, upsert_stream
-from tarmac.streaming.versions import DELTA_SCHEMA, current_version_deltas
+from tarmac.streaming.upsert import delivered_before_close, read_current, read_totals, upsert_stream
 
 # A reporting month closes this many days after it ends (deliveries later
 # than that count as late in the delivery-lag report too).
@@ -90,23 +89,19 @@ def streaming_upsert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current(spark, table)
 
 
-def _deltas_to_files(spark: SparkSession, tables_dir: str, label: str, close_after_days: int | None) -> DataFrame:
-    run = new_run_dir(spark, label)
-    sink, ckpt = posixpath.join(run, "deltas"), posixpath.join(run, "checkpoint")
-    deltas = current_version_deltas(_feed(spark, tables_dir), close_after_days)
-    _run(append_to_files(deltas, sink, ckpt))
-    return spark.read.schema(DELTA_SCHEMA).parquet(sink)
+def _running_totals(stream: DataFrame, label: str) -> DataFrame:
+    run = new_run_dir(stream.sparkSession, label)
+    table, ckpt = posixpath.join(run, "current"), posixpath.join(run, "checkpoint")
+    _run(upsert_stream(stream, table, ckpt, totals=True))
+    return read_totals(stream.sparkSession, table)
 
 
 def streaming_carrier_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per carrier: current grains, flights and delay per flight, restatements replacing what they restate."""
-    deltas = _deltas_to_files(spark, tables_dir, "stream-carrier", None)
-    totals = deltas.groupBy("carrier").agg(
-        F.sum("delta_grains").alias("grains"),
-        F.sum("delta_flights").alias("_f"),
-        F.sum("delta_delay").alias("_m"),
+    totals = _running_totals(_feed(spark, tables_dir), "stream-carrier").groupBy("carrier").agg(
+        F.sum("grains").alias("grains"), F.sum("flights").alias("_f"), F.sum("delay").alias("_m")
     )
-    return totals.where(F.col("grains") > 0).select(
+    return totals.select(
         "carrier", "grains", r0(F.col("_f")).alias("total_flights"),
         r2(F.try_divide(F.col("_m"), F.col("_f"))).alias("delay_per_flight"),
     )
@@ -114,13 +109,11 @@ def streaming_carrier_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_month_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reporting month: current grains, flights and delay, closed 60 days after month end."""
-    deltas = _deltas_to_files(spark, tables_dir, "stream-months", MONTH_CLOSE_DAYS)
-    totals = deltas.groupBy("year", "month").agg(
-        F.sum("delta_grains").alias("grains"),
-        F.sum("delta_flights").alias("_f"),
-        F.sum("delta_delay").alias("_m"),
+    open_months = delivered_before_close(_feed(spark, tables_dir), MONTH_CLOSE_DAYS)
+    totals = _running_totals(open_months, "stream-months").groupBy("year", "month").agg(
+        F.sum("grains").alias("grains"), F.sum("flights").alias("_f"), F.sum("delay").alias("_m")
     )
-    return totals.where(F.col("grains") > 0).select(
+    return totals.select(
         "year", "month", "grains", r0(F.col("_f")).alias("total_flights"),
         r0(F.col("_m")).alias("total_delay_mins"),
         r2(F.try_divide(F.col("_m"), F.col("_f"))).alias("delay_per_flight"),

@@ -14,8 +14,7 @@ from tarmac.operators.enrich import enrich
 from tarmac.sources.tables import arrival_feed
 from tarmac.streaming.enrich import ENRICHED_COLUMNS, append_to_files, enriched_records
 from tarmac.streaming.source import delivery_stream
-from tarmac.streaming.upsert import merge_batch, read_current, upsert_stream
-from tarmac.streaming.versions import current_version_deltas
+from tarmac.streaming.upsert import delivered_before_close, merge_batch, read_current, read_totals, upsert_stream
 
 
 @pytest.fixture(scope="module")
@@ -91,42 +90,50 @@ def test_merge_that_stops_before_its_log_entry_changes_nothing(spark, tmp_path):
     assert same_rows(rows_of(read_current(spark, table).select(*latest.columns)), rows_of(latest))
 
 
-def test_current_version_deltas_sum_to_current_records(spark, landing, tmp_path):
-    folder, n_files = landing
-    sink, ckpt = str(tmp_path / "deltas"), str(tmp_path / "ckpt")
-    deltas = current_version_deltas(delivery_stream(spark, folder, max(1, n_files // 6)))
-    append_to_files(deltas, sink, ckpt).awaitTermination()
-    got = spark.read.parquet(sink).groupBy("carrier").agg(
-        F.sum("delta_grains").alias("g"), F.round(F.sum("delta_flights"), 6).alias("f")
-    ).where(F.col("g") > 0)
-    latest = fo.latest_versions(arrival_feed(spark, tables("sf0.01")))
-    kept = enrich(latest, stamp_time=False)
-    want = kept.groupBy("carrier").agg(F.count(F.lit(1)).alias("g"), F.round(F.sum("arr_flights"), 6).alias("f"))
-    assert same_rows(rows_of(got), rows_of(want))
-
-
-def test_month_windows_equal_current_records_delivered_before_the_close(spark, landing, tmp_path):
-    from tarmac.functions.rounding import r0
-    from tarmac.plans.streams import MONTH_CLOSE_DAYS
+def _totals_of(records):
+    current = enrich(fo.latest_versions(records), stamp_time=False)
+    return rows_of(
+        current.groupBy("year", "month", "carrier").agg(F.count(F.lit(1)), F.sum("arr_flights"), F.sum("arr_delay"))
+    )
+
+
+def test_running_totals_are_right_after_every_batch_and_a_replay(spark, tmp_path):
+    table = str(tmp_path / "current")
+    feed = arrival_feed(spark, tables("sf0.001"))
+    thirds = [feed.where(F.pmod(F.hash("feed_id"), F.lit(3)) == i) for i in range(3)]  # out of delivery order
+    assert read_totals(spark, table).isEmpty()
+    seen = feed.limit(0)
+    for batch in thirds:
+        seen = seen.unionByName(batch)
+        for _ in range(2):
+            merge_batch(batch, table, totals=True)
+            assert same_rows(rows_of(read_totals(spark, table)), _totals_of(seen))
 
+
+def test_totals_leave_out_what_a_stopped_batch_wrote(spark, tmp_path):
+    table = str(tmp_path / "current")
+    feed = arrival_feed(spark, tables("sf0.001"))
+    early, late = feed.where("year < 2022"), feed.where("year >= 2022")
+    merge_batch(early, table, totals=True)
+    # What a merge leaves that stopped before its log entry.
+    spark.read.parquet(f"{table}/totals").withColumn("version", F.lit(2)).write.mode("append").partitionBy(
+        "version"
+    ).parquet(f"{table}/totals")
+    assert same_rows(rows_of(read_totals(spark, table)), _totals_of(early))
+    merge_batch(late, table, totals=True)
+    assert same_rows(rows_of(read_totals(spark, table)), _totals_of(feed))
+
+
+def test_month_totals_over_many_batches_stop_at_the_close(spark, landing, tmp_path):
     folder, n_files = landing
-    sink, ckpt = str(tmp_path / "deltas"), str(tmp_path / "ckpt")
-    deltas = current_version_deltas(delivery_stream(spark, folder, max(1, n_files // 6)), MONTH_CLOSE_DAYS)
-    append_to_files(deltas, sink, ckpt).awaitTermination()
-    got = spark.read.parquet(sink).groupBy("year", "month").agg(
-        F.sum("delta_grains").alias("g"), r0(F.sum("delta_flights")).alias("f")
-    ).where(F.col("g") > 0)
+    table, ckpt = str(tmp_path / "current"), str(tmp_path / "ckpt")
+    stream = delivered_before_close(delivery_stream(spark, folder, max(1, n_files // 6)), 60)
+    upsert_stream(stream, table, ckpt, totals=True).awaitTermination()
 
     feed = arrival_feed(spark, tables("sf0.01"))
-    month_end = F.make_timestamp(
-        F.col("year") + F.when(F.col("month") == 12, 1).otherwise(0),
-        F.when(F.col("month") == 12, 1).otherwise(F.col("month") + 1),
-        F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"),
-    )
-    on_time = feed.where(
-        F.col("month").between(1, 12)
-        & (F.unix_micros("delivered_at") <= F.unix_micros(month_end) + F.lit(MONTH_CLOSE_DAYS * 86_400_000_000))
+    next_month = F.add_months(F.make_date("year", "month", F.lit(1)), 1)
+    on_time = feed.where("month between 1 and 12").where(
+        F.col("delivered_at") <= F.date_add(next_month, 60).cast("timestamp")
     )
-    current = enrich(fo.latest_versions(on_time), stamp_time=False)
-    want = current.groupBy("year", "month").agg(F.count(F.lit(1)).alias("g"), r0(F.sum("arr_flights")).alias("f"))
-    assert same_rows(rows_of(got), rows_of(want))
+    assert on_time.count() < feed.count()
+    assert same_rows(rows_of(read_totals(spark, table)), _totals_of(on_time))
