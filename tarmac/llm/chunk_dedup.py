@@ -58,9 +58,11 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 128, doc_id: str = "doc_
     """The runs of repeated chunks of at least ``min_bytes`` bytes, one row per run.
 
     Returns ``doc_id``, ``key_a`` and ``key_b`` (a fingerprint of the text),
-    ``first`` and ``last`` (byte places, both included) and ``original``: true
-    where every chunk of the run is the first of its kind, by document id and
-    place, so that one copy of each passage can be kept.
+    ``first`` and ``last`` (byte places, both included) and ``copies``: the parts
+    of the run, as ``first`` and ``last``, that can be removed. Each is at least
+    ``min_bytes`` long and has only chunks that occur earlier, by document id and
+    place. The first of its kind is in no such part, so one copy of every chunk
+    stays, and a short phrase seen before leaves no hole in a new passage.
 
     A passage loses up to a chunk at either end. Nulls and empty texts have no
     passages; rows with equal id and text count once; a null id comes first.
@@ -86,10 +88,25 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 128, doc_id: str = "doc_
     )
     found = rows.join(repeated, "digest").withColumn("original", F.col("low") == place)
     of_text = Window.partitionBy("doc_id", "key_a", "key_b").orderBy("nth")
-    runs = found.dropDuplicates(["doc_id", "key_a", "key_b", "nth"]).withColumn("run", F.col("nth") - F.row_number().over(of_text))
+    runs = found.dropDuplicates(["doc_id", "key_a", "key_b", "nth"]).select(
+        "*",
+        (F.col("nth") - F.row_number().over(of_text)).alias("run"),
+        F.count_if("original").over(of_text.rowsBetween(Window.unboundedPreceding, 0)).alias("part"),
+    )
+    # A part is a chunk that is the first of its kind and the copies up to the next such chunk.
+    parts = runs.groupBy("doc_id", "key_a", "key_b", "run", "part").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.min(F.when(~F.col("original"), F.col("first"))).alias("copy_first"),
+    )
+    copy = F.struct(F.col("copy_first").alias("first"), "last")
     return (
-        runs.groupBy("doc_id", "key_a", "key_b", "run")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.every("original").alias("original"))
+        parts.groupBy("doc_id", "key_a", "key_b", "run")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.collect_list(F.when(F.col("last") - F.col("copy_first") + 1 >= min_bytes, copy)).alias("copies"),
+        )
         .where(F.col("last") - F.col("first") + 1 >= min_bytes)
         .drop("run")
     )
@@ -99,9 +116,8 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = 128, doc_id: str =
     """``docs`` with every repeated passage removed except where it comes first (see ``repeated_passages``)."""
     spans = (
         repeated_passages(docs, min_bytes, doc_id, text)
-        .where("not original")
         .groupBy(F.col("doc_id").alias("own_id"), "key_a", "key_b")
-        .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+        .agg(F.flatten(F.collect_list("copies")).alias("spans"))
     )
     keyed = docs.select(whole_row(docs), column(doc_id).cast("long").alias("id"), *fingerprint(column(text)))
     same = F.col("id").eqNullSafe(F.col("own_id")) & (keyed["key_a"] == spans["key_a"]) & (keyed["key_b"] == spans["key_b"])

@@ -115,15 +115,16 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold passages found elsewhere too, with the bytes that removing copies would save.
 
-    Documents without such passages are not listed. The first copy of a passage,
-    by document id, is repeated but not removable.
+    Documents without such passages are not listed. What occurs for the first
+    time, by document id, is repeated but not removable.
     """
     found = chunk_dedup.repeated_passages(read(spark, tables_dir, "documents"))
     size = F.col("last") - F.col("first") + 1
+    removed = F.aggregate("copies", F.lit(0), lambda total, x: total + x["last"] - x["first"] + 1)
     return found.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_passages"),
         F.sum(size).alias("n_repeated"),
-        F.sum(F.when(~F.col("original"), size).otherwise(0)).alias("n_removed"),
+        F.sum(removed).alias("n_removed"),
         F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans"),
     )
 

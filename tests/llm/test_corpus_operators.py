@@ -259,6 +259,21 @@ def test_shared_passages_are_found_and_one_copy_stays(spark, none):
     assert chunk_dedup.drop_repeated_passages(none).count() == 0
 
 
+def test_one_copy_of_adjoining_passages_stays(spark):
+    rng = random.Random(9)
+    whole, new = (" ".join(_words(rng, 400, stem)) for stem in ("old", "new"))
+    cuts, places = (chunk_dedup.chunk_starts(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)])) for t in (whole, new))
+    a, b, c, d, e = cuts[:: len(cuts) // 5][:5]  # passages of whole chunks, so that two repeats adjoin
+    phrase = new[places[20] - 40 : places[21] + 1]
+    texts = [whole[a:c], whole[b:d], whole[c:e], phrase, new, new]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in chunk_dedup.drop_repeated_passages(table).collect()}
+    assert left[0] == texts[0] and left[3] == phrase and left[4] == new
+    assert whole[c:d] in left[1] and whole[d:e] in left[2]
+    assert len(left[1]) < d - c + 100 and len(left[2]) < e - d + 100
+    assert len(left[5]) < 0.2 * len(texts[5])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(5, 5), (3, 99), (99, 3)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
