@@ -33,7 +33,17 @@ def chunk_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         gear[step:] += gear[:-step].copy() << np.uint32(step)
     match = np.flatnonzero(gear >> np.uint32(32 - CUT_BITS) == 0)
     match = match[np.diff(match, prepend=-LEAST - 1) > LEAST] + 1
-    return np.unique(np.concatenate([match[match < len(data)], ends[:-1][np.diff(ends) > 0]]))
+    # Matches in text that repeats every few bytes always have another just before them, so its two ends are cuts.
+    periodic = np.zeros(len(data) + 1, bool)
+    for period in range(1, LEAST + 1):
+        same = data[period:] == data[:-period]
+        for step in (1, 2, 4, 8, 16):  # true where the last 32 bytes are
+            same[step:] &= same[:-step].copy()
+            same[:step] = False
+        periodic[period:-1] |= same
+    turns = np.flatnonzero(periodic[1:] != periodic[:-1]) + 1
+    cuts = np.concatenate([match, turns])
+    return np.unique(np.concatenate([cuts[cuts < len(data)], ends[:-1][np.diff(ends) > 0]]))
 
 
 @F.arrow_udf(_CHUNKS)

@@ -274,6 +274,14 @@ def test_one_copy_of_adjoining_passages_stays(spark):
     assert len(left[5]) < 0.2 * len(texts[5])
 
 
+def test_one_word_repeated_is_a_passage(spark):
+    rng = random.Random(10)
+    words = ["no", "yes", "word", "again", "seven", "letters", "elevenbytes"]
+    texts = [f"{' '.join(_words(rng, 50))} {' '.join([word] * 80)} {' '.join(_words(rng, 50, '='))}" for word in words for _ in range(2)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in chunk_dedup.repeated_passages(table).collect()} == set(range(len(texts)))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(5, 5), (3, 99), (99, 3)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
