@@ -1,26 +1,28 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by random projection passes.
 
-Each pass hashes every vector to 64 bits, one for the side of a random
-hyperplane it lies on, and sorts the vectors by that hash. Similar vectors tend
-to share the leading bits and so stand close together; each is compared with a
-bounded number of neighbours. Other hyperplanes in the next pass bring together
-pairs that this one kept apart, and linked pairs of all passes are united.
+Each pass deals the vectors into buckets by the sides of random hyperplanes they
+lie on, and compares all vectors of a bucket. Similar vectors tend to share
+a bucket; other hyperplanes in the next pass bring together pairs that this one
+kept apart. Linked pairs of all passes are united.
 
-Links of a dense cluster can outnumber any window. A cluster is one component
-even so, and inside each component all vectors are compared in blocks, so
-``n_links`` is exact for it.
+Hyperplanes hardly divide a dense group, so some buckets can be far larger than
+others. Those are compared in full too, in blocks dealt over many tasks. The
+share of pairs that meet thus doesn't depend on how the vectors are spread, but
+the work grows with the square of a dense group's size.
+
+Inside each component all vectors are compared in blocks, so ``n_links`` is exact
+for it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.store import column, stored
@@ -28,9 +30,14 @@ from tarmac.llm.store import column, stored
 #: Vectors of a component that are compared with as many others at a time.
 BLOCK = 512
 
+#: Blocks of a large bucket that a task compares with all others.
+SHARE = 16
+
+_LINKS = ArrayType(StructType().add("a", LongType()).add("b", LongType()))
+
 
 def passes_needed(rows: int, similarity: float, window: int, missed: float) -> int:
-    """Passes after which two vectors of the given ``similarity`` have met, but for a share ``missed``."""
+    """Passes after which two vectors of the given ``similarity`` have shared a bucket, but for a share ``missed``."""
     same_side = 1 - math.acos(similarity) / math.pi
     met = same_side ** (math.log2(max(2, 2 * rows / window)))
     return max(4, math.ceil(math.log(missed) / math.log(1 - met)))
@@ -41,15 +48,17 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def _hashes(width: int, passes: int, seed: int):
+def _buckets(width: int, passes: int, planes: int, seed: int):
+    """The bucket of each vector in every pass, by the sides of ``planes`` hyperplanes."""
+
     @F.arrow_udf(ArrayType(LongType()))
-    def hashes(vectors: pa.Array) -> pa.Array:
-        planes = np.random.default_rng(seed).standard_normal((width, 64 * passes))
-        bits = _matrix(vectors, width) @ planes > 0
-        values = np.packbits(bits, axis=1).view(">i8").astype(np.int64)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * passes, pa.int32()), pa.array(values.ravel()))
+    def buckets(vectors: pa.Array) -> pa.Array:
+        normals = np.random.default_rng(seed).standard_normal((width, passes * planes))
+        sides = (_matrix(vectors, width) @ normals > 0).reshape(len(vectors), passes, planes)
+        values = sides @ (1 << np.arange(planes)) + (np.arange(passes) << planes)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * passes, pa.int32()), pa.array(values.ravel(), pa.int64()))
 
-    return hashes
+    return buckets
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -65,26 +74,56 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         roots = new
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], width: int, similarity: float, window: int) -> Iterator[pa.RecordBatch]:
-    """Links that connect all similar vectors at most ``window`` rows apart in the same pass."""
-    held: pa.Table | None = None
-    for batch in batches:
-        new = pa.Table.from_batches([batch])
-        table = (pa.concat_tables([held, new]) if held else new).combine_chunks()
-        if not table.num_rows:
-            continue
-        units, ids, turn = _matrix(table["vector"].combine_chunks(), width), np.asarray(table["id"]), np.asarray(table["pass"])
-        left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for at in range(0, len(ids), window):
-            near = units[at : at + window] @ units[at : at + 2 * window].T >= similarity
-            a, b = np.nonzero(near)
-            real = (b > a) & (b - a <= window) & (turn[at + a] == turn[at + b])
-            left.append(at + a[real])
-            right.append(at + b[real])
-        roots = _roots(len(ids), np.concatenate(left), np.concatenate(right))
-        linked = np.flatnonzero(roots != np.arange(len(ids)))
-        yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[roots[linked]])], ["a", "b"])
-        held = table.slice(max(0, table.num_rows - window))
+def _links(width: int, similarity: float):
+    """Links that connect all similar vectors of which one is in the left and one in the right block."""
+
+    @F.arrow_udf(_LINKS)
+    def links(left: pa.Array, right: pa.Array) -> pa.Array:
+        found, ends = [np.empty((2, 0), np.int64)], [0]
+        for x, y in zip(left, right, strict=True):
+            x, y = x.values, y.values
+            a, b = np.nonzero(_matrix(x.field("vector"), width) @ _matrix(y.field("vector"), width).T >= similarity)
+            ids = np.concatenate([np.asarray(x.field("id")), np.asarray(y.field("id"))])
+            roots = _roots(len(ids), a, len(x) + b)
+            linked = np.flatnonzero(ids[roots] != ids)
+            found.append(np.stack([ids[linked], ids[roots[linked]]]))
+            ends.append(ends[-1] + len(linked))
+        a, b = np.concatenate(found, axis=1)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(a), pa.array(b)], ["a", "b"]))
+
+    return links
+
+
+def _links_in_buckets(hashed: DataFrame, width: int, similarity: float, largest: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar vectors which share a bucket.
+
+    A bucket of more than ``largest`` vectors is compared in blocks. If that takes
+    more work than comparing all vectors of such buckets with each other once,
+    the latter is done.
+    """
+    links = _links(width, similarity)
+    dealt = hashed.select("id", "vector", F.explode("buckets").alias("bucket"))
+    sizes = stored(dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "vector-buckets")
+    pack = F.collect_list(F.struct("id", "vector")).alias("pack")
+    small = dealt.join(sizes.where(F.col("members") <= largest), "bucket").groupBy("bucket").agg(pack)
+    found = small.select(F.explode(links("pack", "pack")).alias("r")).select("r.*")
+    large = sizes.where(F.col("members") > largest)
+    work = large.agg(F.sum(F.col("members").cast("double") ** 2)).first()[0]
+    if not work:
+        return found
+    crowded = dealt.join(large, "bucket")
+    dense = stored(crowded.select("id").distinct(), "dense-vectors")
+    n = dense.count()
+    if n**2 < work:
+        crowded = hashed.join(dense, "id").select("id", "vector", F.lit(-1).cast("long").alias("bucket"), F.lit(n).cast("long").alias("members"))
+    blocks = F.ceil(F.col("members") / BLOCK)
+    packs = stored(
+        crowded.groupBy("bucket", F.ceil(blocks / SHARE).alias("shares"), F.pmod(F.xxhash64("id"), blocks).alias("block")).agg(pack),
+        "dense-blocks",
+    )
+    others = packs.select("bucket", F.col("block").alias("other_block"), F.col("pack").alias("other"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
+    pairs = packs.withColumn("share", F.pmod("block", "shares")).join(others, ["bucket", "share"]).where("block <= other_block")
+    return found.union(pairs.select(F.explode(links("pack", "other")).alias("r")).select("r.*"))
 
 
 def _linked(width: int, similarity: float):
@@ -117,6 +156,7 @@ def similar_vectors(
     ``similarity``. The number of passes follows from the number of vectors so
     that a pair just at the limit is missed with a chance of about ``missed``;
     closer pairs and those with common neighbours are missed far less often.
+    A bucket holds one to two times ``window`` vectors on average.
 
     Vectors that are null, empty or zero, or hold a null or a value that is not
     finite, link with nothing, as do rows with a null id, and both are kept.
@@ -159,16 +199,11 @@ def _components_of(
 ) -> DataFrame:
     """``component`` and ``links`` (the vector and its copies included) of distinct vectors of one length."""
     passes = passes_needed(n, similarity, window, missed)
-    hashed = stored(distinct.select("id", "vector", _hashes(width, passes, seed)("vector").alias("hashes")), "vector-hashes")
-    links = stored(
-        hashed.select("id", "vector", F.posexplode("hashes").alias("pass", "hash"))
-        .repartitionByRange("pass", "hash", "id")
-        .sortWithinPartitions("pass", "hash", "id")
-        .select("id", "vector", "pass")
-        .mapInArrow(lambda b: _neighbours(b, width, similarity, window), "a long, b long")
-        .distinct(),
-        "vector-links",
-    )
+    planes = max(0, math.floor(math.log2(n / window)))
+    if not planes:
+        passes = 1  # all vectors share one bucket
+    hashed = stored(distinct.select("id", "vector", _buckets(width, passes, planes, seed)("vector").alias("buckets")), "vector-hashes")
+    links = stored(_links_in_buckets(hashed, width, similarity, 4 * window).distinct(), "vector-links")
     labels = connected_components(links)
     labels = stored(labels.union(labels.select("component", "component").distinct()), "vector-components")
     sizes = labels.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))

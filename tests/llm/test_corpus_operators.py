@@ -181,6 +181,23 @@ def test_similar_vectors_equal_all_pairs(spark):
     }
 
 
+def test_similar_vectors_in_a_dense_group_are_found(spark):
+    """All vectors have a cosine of about 0.8 with each other, planted pairs one of about 0.91."""
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    own = unit(rng.standard_normal((3000, 64)))
+    own[1:600:2] = unit(0.56 * own[0:600:2] + 0.83 * own[1:600:2])
+    vectors = unit(0.8**0.5 * unit(rng.standard_normal(64)) + 0.2**0.5 * own)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    linked = vectors @ vectors.T >= 0.9
+    assert linked.sum() > len(linked) + 300
+    root = np.arange(len(linked))
+    for _ in range(8):
+        root = np.array([root[row].min() for row in linked])
+    found = embedding_dedup.similar_vectors(table, window=16).collect()
+    assert np.mean([r["component_id"] == root[r["vec_id"]] for r in found]) > 0.998
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(2)
     # Two made-up languages that share no syllable.
