@@ -20,13 +20,13 @@ SHARDS = 24
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a recognisable language; a missing ``lang`` is filled in.
+    """Documents with letters; a missing ``lang`` is filled in.
 
-    Documents without any letter go. The classifier learns from the documents
-    that state their language.
+    The classifier learns from the documents that state their language. If none
+    does, a missing ``lang`` becomes ``und``.
     """
     found = language_id.language(language_id.train(docs), F.col("text"))
-    labelled = docs.withColumn("found", found).where(F.col("found.lang") != "und")
+    labelled = docs.where(language_id.has_letters(F.col("text"))).withColumn("found", found)
     return labelled.withColumn("lang", F.coalesce("lang", "found.lang")).select(*[column(c) for c in docs.columns])
 
 
