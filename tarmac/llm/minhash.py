@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.store import column, stored
+from tarmac.llm.store import column, fingerprint, restored, stored, whole_row
 from tarmac.llm.text_bytes import blocks, letter_table, lists, mix, utf8, word_hashes
 
 #: Bands and bins per band: two sets of similarity 0.75 share no bucket once in 40,000 cases.
@@ -283,7 +283,26 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, similarity: int) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: int = 75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates (see ``near_duplicates``)."""
+    """``docs`` with one document of each group of near-duplicates (see ``near_duplicates``).
+
+    Of rows with equal id and text one stays at most. Rows that share an id but
+    not the text are documents of their own. Rows with a null id all stay.
+    """
+    ids = column(doc_id).cast("long")
+    if docs.where(ids.isNotNull()).groupBy(ids.alias("id")).count().where("count > 1").isEmpty():
+        return _without_near_duplicates(docs, similarity, doc_id, text)
+    distinct = docs.where(ids.isNotNull()).select(whole_row(docs), ids.alias("id"), *fingerprint(column(text))).dropDuplicates(["id", "key_a", "key_b"])
+    # Numbers in the order of the ids, so that the smallest id of a group stays.
+    numbered = stored(
+        distinct.orderBy("id", "key_a", "key_b").select("row", F.col("row")[text].alias("text"), F.monotonically_increasing_id().alias("number")),
+        "numbered-documents",
+    )
+    kept = _without_near_duplicates(numbered, similarity, "number", "text")
+    return kept.select(*restored(docs.columns, {})).union(docs.where(ids.isNull()))
+
+
+def _without_near_duplicates(docs: DataFrame, similarity: int, doc_id: str, text: str) -> DataFrame:
+    """``docs``, whose ids are unique, with one document of each group."""
     found = near_duplicates(docs, similarity, doc_id, text)
     dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
     return docs.join(dropped, column(doc_id) == F.col("dropped_id"), "left_anti")

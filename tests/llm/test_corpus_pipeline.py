@@ -12,3 +12,13 @@ def test_documents_stay_when_none_states_its_language(spark):
     docs = spark.createDataFrame([(i, t, None, "web", 0) for i, t in enumerate(texts)], SCHEMA)
     found = corpus_pipeline.known_language(spark, docs, "").collect()
     assert {(r["doc_id"], r["text"], r["lang"]) for r in found} == {(0, "some words", "und"), (3, "mots", "und")}
+
+
+def test_rows_that_repeat_an_id_are_judged_by_their_own_text(spark):
+    copied, own, other = (" ".join(f"{stem}{i}" for i in range(40)) for stem in ("copied", "own", "other"))
+    rows = [(1, copied), (2, copied + " end"), (2, own), (3, other), (3, other), (4, other), (5, None), (5, None), (None, own), (None, own)]
+    docs = spark.createDataFrame([(i, t, "en", "web", 0) for i, t in rows], SCHEMA)
+    found = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert found.columns == docs.columns
+    left = sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=str)
+    assert left == sorted([(1, copied), (2, own), (3, other), (5, None), (None, own), (None, own)], key=str)
