@@ -23,7 +23,8 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Documents with letters; a missing ``lang`` is filled in.
 
     The classifier learns from the documents that state their language. If none
-    does, a missing ``lang`` becomes ``und``.
+    does, a missing ``lang`` becomes ``und``. Its predictions only fill in ``lang``;
+    which documents stay depends on letters alone.
     """
     found = language_id.language(language_id.train(docs), F.col("text"))
     labelled = docs.where(language_id.has_letters(F.col("text"))).withColumn("found", found)
