@@ -5,6 +5,7 @@ Each function takes a Spark session and the folder and covers the whole table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tarmac.llm import (
     chunk_dedup,
     decontamination,
     embedding_dedup,
+    exact_dedup,
     language_id,
     line_dedup,
     minhash,
@@ -21,6 +23,7 @@ from tarmac.llm import (
     sharding,
     suffix_dedup,
     token_counts,
+    vector_codes,
 )
 from tarmac.llm.store import read
 
@@ -138,3 +141,19 @@ def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings whose cosine is 0.9 or more."""
     return embedding_dedup.similar_vectors(read(spark, tables_dir, "embeddings"), similarity=0.9)
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose texts are equal but for white space."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return exact_dedup.exact_duplicates(docs).withColumnRenamed("digest", "text_sha256")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, their errors, and the summed error of each label."""
+    codes, books = vector_codes.compress(read(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    labels = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
