@@ -14,6 +14,9 @@ floating-point mean, which is then NaN or infinite as it should be.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,20 +58,32 @@ def half_away_quotient(num: Column, den: Column) -> Column:
     return F.when(num < 0, -q).otherwise(q)
 
 
+def odd_only(c: Column) -> Column:
+    """The value if it is NaN or infinite, else null."""
+    return F.when(c.isNotNull() & ~is_finite(c), c)
+
+
+def mean_of_hundredths(total: Column, n: Column, odd: Column) -> Column:
+    """r2 of a mean, exactly, from the summed hundredths of the finite values, the count of all, and the sum of the odd ones."""
+    exact = half_away_quotient(F.coalesce(total, F.lit(0)), n) / F.lit(100.0)
+    return F.when(n == 0, F.lit(None).cast("double")).when(odd.isNotNull(), r2(odd / n)).otherwise(exact)
+
+
 def exact_mean_r2(c: Column) -> Column:
     """Aggregate: r2 of the mean of a two-decimal column, computed exactly.
 
     Nulls are ignored, as ``avg`` does; an empty or all-null group gives null.
     """
-    n = F.count(c)
-    total = F.sum(hundredths(c))
-    exact = half_away_quotient(total, n) / F.lit(100.0)
-    has_odd = F.count_if(c.isNotNull() & ~is_finite(c)) > 0
-    return (
-        F.when(n == 0, F.lit(None).cast("double"))
-        .when(has_odd, r2(F.avg(c)))
-        .otherwise(exact)
-    )
+    return mean_of_hundredths(F.sum(hundredths(c)), F.count(c), F.sum(odd_only(c)))
+
+
+def remainder_of_hundredths(totals: list[Column], n: Column, odds: list[Column], whole: float = 100.0) -> Column:
+    """r2(whole - the unrounded means of several columns), exactly, from sums as for :func:`mean_of_hundredths`."""
+    total = reduce(add, [F.coalesce(t, F.lit(0)) for t in totals])
+    odd = reduce(add, [F.coalesce(o, F.lit(0.0)) for o in odds])
+    has_odd = reduce(or_, [o.isNotNull() for o in odds])
+    exact = half_away_quotient(n * round(whole * 100) - total, n) / F.lit(100.0)
+    return F.when(n == 0, F.lit(None).cast("double")).when(has_odd, r2(F.lit(whole) - odd / n)).otherwise(exact)
 
 
 def exact_remainder_r2(cols: list[Column], whole: float = 100.0) -> Column:
@@ -77,23 +92,4 @@ def exact_remainder_r2(cols: list[Column], whole: float = 100.0) -> Column:
     All columns are read over the same rows; the rows counted are those where
     the first column is not null.
     """
-    n = F.count(cols[0])
-    total = None
-    for c in cols:
-        h = F.sum(hundredths(c))
-        total = h if total is None else total + h
-    whole_h = n * int(round(whole * 100))
-    exact = half_away_quotient(whole_h - total, n) / F.lit(100.0)
-    mean_sum = None
-    for c in cols:
-        m = F.avg(c)
-        mean_sum = m if mean_sum is None else mean_sum + m
-    has_odd = None
-    for c in cols:
-        odd = F.count_if(c.isNotNull() & ~is_finite(c)) > 0
-        has_odd = odd if has_odd is None else (has_odd | odd)
-    return (
-        F.when(n == 0, F.lit(None).cast("double"))
-        .when(has_odd, r2(F.lit(whole) - mean_sum))
-        .otherwise(exact)
-    )
+    return remainder_of_hundredths([F.sum(hundredths(c)) for c in cols], F.count(cols[0]), [F.sum(odd_only(c)) for c in cols], whole)

@@ -10,7 +10,9 @@ copies nor out-of-order delivery need a step of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.schemas import GRAIN_COLUMNS, STAT_COLUMNS
@@ -45,6 +47,48 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"cur.{c}").alias(c) if c in rest else F.col(c) for c in RECORD_COLUMNS], "versions")
 
 
+def version_history(feed: DataFrame) -> DataFrame:
+    """Every distinct record with the time span in which it was its grain's current one.
+
+    ``version`` counts a grain's records in delivery order; ``valid_from`` is the delivery
+    and ``valid_to`` the next one, null for the current record. The span includes its
+    start only, so records delivered at the same time leave the earlier ones empty spans.
+    Re-sent copies follow each other in the window and are dropped there.
+    """
+    in_order = Window.partitionBy(*GRAIN_COLUMNS).orderBy("delivered_at", "feed_id")
+    records = with_grain(feed.select(*RECORD_COLUMNS)).withColumn("_last", F.lag("feed_id").over(in_order))
+    once = records.where(F.col("_last").isNull() | (F.col("_last") != F.col("feed_id")))
+    return once.select(
+        "feed_id",
+        *STAT_COLUMNS,
+        F.row_number().over(in_order).cast("long").alias("version"),
+        F.col("delivered_at").alias("valid_from"),
+        F.lead("delivered_at").over(in_order).alias("valid_to"),
+    )
+
+
+def current_at(history: DataFrame, at: _dt.datetime) -> DataFrame:
+    """The records of a version history that were current at a point in time."""
+    then = F.lit(at).cast("timestamp")
+    return history.where((F.col("valid_from") <= then) & (F.col("valid_to").isNull() | (F.col("valid_to") > then)))
+
+
+def without_file(feed: DataFrame, file_name: str) -> DataFrame:
+    """Grains whose current record came from one delivery file, with that record's id and what takes its place.
+
+    ``restored`` is the current record among those of all other files, null if there is none.
+    """
+    records = with_grain(feed.select("file_name", *RECORD_COLUMNS))
+    rest = F.struct("feed_id", *[c for c in STAT_COLUMNS if c not in GRAIN_COLUMNS])
+    other = F.when(F.col("file_name") != file_name, _version_order())
+    current = records.groupBy(*GRAIN_COLUMNS).agg(
+        F.max_by(F.struct("file_name", "feed_id"), _version_order()).alias("current"), F.max_by(rest, other).alias("restored")
+    )
+    return current.where(F.col("current.file_name") == file_name).select(
+        *GRAIN_COLUMNS, F.col("current.feed_id").alias("withdrawn_feed_id"), "restored"
+    )
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Replace target rows of each source grain by the source row; insert the rest.
 

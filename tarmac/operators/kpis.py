@@ -35,7 +35,10 @@ CAUSE_MIX_COLUMNS = [
     "avg_pct_security",
 ]
 
-_SHARES = ["pct_carrier_delay", "pct_weather_delay", "pct_nas_delay", "pct_late_aircraft_delay"]
+#: The column that counts flights.
+FLIGHTS = "arr_flights"
+
+SHARES = ["pct_carrier_delay", "pct_weather_delay", "pct_nas_delay", "pct_late_aircraft_delay"]
 
 
 def kpi_aggregates() -> dict[str, Column]:
@@ -68,7 +71,7 @@ def cause_mix(silver: DataFrame, keys: list[str]) -> DataFrame:
         "avg_pct_weather": exact_mean_r2(F.col("pct_weather_delay")),
         "avg_pct_nas": exact_mean_r2(F.col("pct_nas_delay")),
         "avg_pct_late_aircraft": exact_mean_r2(F.col("pct_late_aircraft_delay")),
-        "avg_pct_security": exact_remainder_r2([F.col(c) for c in _SHARES]),
+        "avg_pct_security": exact_remainder_r2([F.col(c) for c in SHARES]),
     }
     return silver.groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
 

@@ -71,7 +71,8 @@ def reported_months(raw: DataFrame) -> DataFrame:
     )
 
 
-def _yyyymm(i: Column) -> Column:
+def yyyymm(i: Column) -> Column:
+    """A month index as year * 100 + month."""
     return (F.floor(i / 12) * 100 + (i % 12) + 1).cast("int")
 
 
@@ -82,8 +83,8 @@ def route_service_spans(raw: DataFrame) -> DataFrame:
     return spans.select(
         "carrier",
         "airport",
-        _yyyymm(F.col("_lo")).alias("first_month"),
-        _yyyymm(F.col("_hi")).alias("last_month"),
+        yyyymm(F.col("_lo")).alias("first_month"),
+        yyyymm(F.col("_hi")).alias("last_month"),
         F.col("_n").cast("int").alias("months_reported"),
         (F.col("_hi") - F.col("_lo") + 1 - F.col("_n")).cast("int").alias("months_missing"),
     )

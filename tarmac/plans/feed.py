@@ -4,18 +4,27 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tarmac.operators import feed as fo
 from tarmac.operators.enrich import enrich
+from tarmac.plans import jobs
 from tarmac.plans import sqltext as q
 from tarmac.plans.gold import airline_performance
 from tarmac.sources.tables import arrival_feed, arrival_stats
-from tarmac.sources.versions import markers, read_version, write_version
-from tarmac.sources.workspace import new_run_dir
-from tarmac.schemas import RAW_SCHEMA, STAT_COLUMNS
+from tarmac.schemas import GRAIN_COLUMNS, RAW_SCHEMA, STAT_COLUMNS
+from tarmac.sources.versions import (
+    current_version,
+    fill_version,
+    markers,
+    read_version,
+    switch_to,
+    version_log,
+    write_version,
+)
+from tarmac.sources.workspace import layer_paths, new_run_dir
 
 DEFAULT_SINCE = _dt.datetime(2023, 7, 1, tzinfo=_dt.timezone.utc)
 
@@ -51,6 +60,151 @@ def stats_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_version(spark, table, MERGED_SCHEMA)
 
 
+HISTORY_SCHEMA = StructType(
+    [
+        StructField("feed_id", LongType()),
+        *RAW_SCHEMA.fields,
+        StructField("version", LongType()),
+        StructField("valid_from", TimestampType()),
+        StructField("valid_to", TimestampType()),
+    ]
+)
+
+
+def record_history(spark: SparkSession, table: str, feed: DataFrame) -> None:
+    """Add delivered records to the stored history of all versions.
+
+    Records may come late or again: each takes its place by delivery time, and spans
+    are drawn anew around it. The table changes at once or not at all.
+    """
+    stored = read_version(spark, table, HISTORY_SCHEMA).withColumnRenamed("valid_from", "delivered_at")
+    write_version(fo.version_history(stored.select(*fo.RECORD_COLUMNS).unionByName(feed.select(*fo.RECORD_COLUMNS))), table)
+
+
+def read_history(spark: SparkSession, table: str, at: _dt.datetime | None = None) -> DataFrame:
+    """The stored history, or only what was current at ``at``."""
+    history = read_version(spark, table, HISTORY_SCHEMA)
+    return history if at is None else fo.current_at(history, at)
+
+
+def stats_version_history(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = None) -> DataFrame:
+    """Every delivered version of each carrier-airport-month with its time span, as stored.
+
+    With ``at``, only the versions that were current then.
+    """
+    table = f"{new_run_dir(spark, 'history')}/versions"
+    record_history(spark, table, arrival_feed(spark, tables_dir))
+    return read_history(spark, table, at)
+
+
+def stats_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly records as they stood on 1 July 2023, read from the stored history."""
+    return stats_version_history(spark, tables_dir, DEFAULT_SINCE).drop("version", "valid_to")
+
+
+_RUN_FACTS = "run_at timestamp, records_read long, replaced_rows long, merged_rows long, table_rows long"
+
+
+def catch_up(spark: SparkSession, table: str, feed: DataFrame) -> None:
+    """Merge the deliveries of every year that ended since the last run into the stored monthly table.
+
+    A run belongs to 00:00 UTC on 1 January and merges what was delivered in the year
+    before. It changes the rows, the watermark and the run log at once, as its log entry
+    is the marker that lets readers see its rows. So a stopped run leaves no trace, and
+    a finished one isn't repeated. Years without deliveries have no run.
+    """
+    log = version_log(spark, table, _RUN_FACTS)
+    last = None if log is None else log.agg(F.max(_utc_year(F.col("run_at")))).first()[0]
+    # A record delivered at the very start of a year belongs to the run at that moment.
+    due = (_utc_year(F.col("delivered_at") - F.expr("INTERVAL 1 MICROSECOND")) + 1).alias("year")
+    runs = feed.select(due, "feed_id").groupBy("year").agg(F.count_distinct("feed_id").alias("records")).orderBy("year")
+    rows = read_version(spark, table, MERGED_SCHEMA).count()
+    for year, records in runs.where(F.col("year") > (last or 0)).collect():
+        start, end = (_dt.datetime(y, 1, 1, tzinfo=_dt.timezone.utc) for y in (year - 1, year))
+        delivered = feed.where((F.col("delivered_at") > F.lit(start)) & (F.col("delivered_at") <= F.lit(end)))
+        merged = fo.upsert(read_version(spark, table, MERGED_SCHEMA), fo.latest_versions(delivered), keys=delivered)
+        version = current_version(spark, table) + 1
+        seen = fill_version(merged, table, version, merged=F.count_if(F.col("origin") == "feed"))
+        facts = {
+            "run_at": end,
+            "records_read": records,
+            "replaced_rows": rows + seen["merged"] - seen["rows"],
+            "merged_rows": seen["merged"],
+            "table_rows": seen["rows"],
+        }
+        switch_to(spark, table, version, facts, _RUN_FACTS)
+        rows = seen["rows"]
+
+
+def _utc_year(at: Column) -> Column:
+    days = F.floor(F.unix_micros(at) / F.lit(86_400_000_000.0)).cast("int")
+    return F.year(F.date_from_unix_date(days))
+
+
+def run_log(spark: SparkSession, table: str) -> DataFrame:
+    """One row per catch-up run, as stored with its data."""
+    return version_log(spark, table, _RUN_FACTS).where(F.col("run_at").isNotNull()).drop("version")
+
+
+def _republish(spark: SparkSession, table: str, paths: dict[str, str]) -> None:
+    """Silver and all four reports, rebuilt from the stored monthly table."""
+    stats = read_version(spark, table, MERGED_SCHEMA).select(*STAT_COLUMNS)
+    jobs.reload_years(spark, stats, paths["silver"])
+    jobs.publish_gold(spark, paths["silver"], paths)
+
+
+def feed_catch_up_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of yearly merges that bring ``arrival_stats`` up to date with all deliveries."""
+    run = new_run_dir(spark, "catch-up")
+    table = f"{run}/arrival_stats"
+    write_version(arrival_stats(spark, tables_dir).withColumn("origin", F.lit("stats")), table)
+    catch_up(spark, table, arrival_feed(spark, tables_dir))
+    _republish(spark, table, layer_paths(run))
+    return run_log(spark, table)
+
+
+def largest_file(feed: DataFrame) -> str:
+    """The delivery file with the most distinct records; ties go to the first name."""
+    files = feed.groupBy("file_name").agg(F.count_distinct("feed_id").alias("n"))
+    return files.orderBy(F.col("n").desc(), "file_name").first()["file_name"]
+
+
+def withdraw_file(spark: SparkSession, table: str, feed: DataFrame, stats: DataFrame, file_name: str) -> DataFrame:
+    """Take a delivery file's records out of the stored monthly table; return what took their place.
+
+    Every carrier-airport-month whose current record came from the file gets the current
+    record of the other files back, else its rows of ``stats``, else none. The table
+    changes at once, and withdrawing the file again changes nothing.
+    """
+    taken = fo.without_file(feed, file_name)
+    kept = read_version(spark, table, MERGED_SCHEMA).join(taken, GRAIN_COLUMNS, "left_anti")
+    from_feed = taken.where(F.col("restored").isNotNull())
+    rest = [c for c in STAT_COLUMNS if c not in GRAIN_COLUMNS]
+    back = from_feed.select(*GRAIN_COLUMNS, *[f"restored.{c}" for c in rest]).withColumn("origin", F.lit("feed"))
+    original = stats.join(taken.where(F.col("restored").isNull()), GRAIN_COLUMNS, "left_semi").withColumn("origin", F.lit("stats"))
+    write_version(kept.unionByName(back).unionByName(original), table)
+    before = original.groupBy(*GRAIN_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+    source = F.when(F.col("restored").isNotNull(), "feed").when(F.col("rows").isNotNull(), "stats").otherwise("none")
+    return taken.join(before, GRAIN_COLUMNS, "left").select(
+        *GRAIN_COLUMNS,
+        "withdrawn_feed_id",
+        source.alias("restored_from"),
+        F.col("restored.feed_id").alias("restored_feed_id"),
+        F.when(F.col("restored").isNotNull(), 1).otherwise(F.coalesce("rows", F.lit(0))).cast("long").alias("restored_rows"),
+    )
+
+
+def delivery_file_withdrawal(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
+    """What took the place of a faulty delivery file's records; by default that of the largest file."""
+    run = new_run_dir(spark, "withdrawal")
+    table, feed, stats = f"{run}/arrival_stats", arrival_feed(spark, tables_dir), arrival_stats(spark, tables_dir)
+    write_version(stats.withColumn("origin", F.lit("stats")), table)
+    merge_deliveries(spark, table, feed)
+    replaced = withdraw_file(spark, table, feed, stats, file_name or largest_file(feed))
+    _republish(spark, table, layer_paths(run))
+    return replaced
+
+
 def merged_airline_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carrier ranking after restatements and new months are merged in."""
     merged = merged_stats(spark, tables_dir).select(*STAT_COLUMNS)
@@ -123,6 +277,33 @@ def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FEED_LATEST_VERSIONS_SQL = f"SELECT * FROM {q.LATEST_VERSIONS} AS lv"
 
+_HISTORY = f"""(SELECT feed_id, {q.STAT_LIST}, row_number() OVER w AS version, delivered_at AS valid_from,
+         lead(delivered_at) OVER w AS valid_to
+  FROM {q.FEED_RECORDS} AS r WHERE {q.GRAIN_NOT_NULL}
+  WINDOW w AS (PARTITION BY year, month, carrier, airport ORDER BY delivered_at, feed_id))"""
+
+STATS_VERSION_HISTORY_SQL = f"SELECT * FROM {_HISTORY} AS h"
+
+STATS_AS_OF_SQL = f"""
+SELECT feed_id, {q.STAT_LIST}, delivered_at AS valid_from FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, month, carrier, airport ORDER BY delivered_at DESC, feed_id DESC) AS rn
+  FROM {q.FEED_RECORDS} AS r WHERE {q.GRAIN_NOT_NULL} AND delivered_at <= TIMESTAMPTZ '2023-07-01 00:00:00+00') AS v
+WHERE rn = 1"""
+
+DELIVERY_FILE_WITHDRAWAL_SQL = f"""
+WITH f AS (SELECT file_name FROM arrival_feed GROUP BY file_name ORDER BY count(DISTINCT feed_id) DESC, file_name LIMIT 1),
+r AS (SELECT r.*, r.file_name = f.file_name AS faulty FROM {q.FEED_RECORDS} AS r, f WHERE {q.GRAIN_NOT_NULL}),
+v AS (SELECT *, row_number() OVER (PARTITION BY year, month, carrier, airport ORDER BY delivered_at DESC, feed_id DESC) AS pos,
+             row_number() OVER (PARTITION BY year, month, carrier, airport, faulty ORDER BY delivered_at DESC, feed_id DESC) AS own
+      FROM r),
+s AS (SELECT year, month, carrier, airport, count(*) AS n FROM arrival_stats GROUP BY ALL)
+SELECT year, month, carrier, airport, v.feed_id AS withdrawn_feed_id,
+       CASE WHEN o.feed_id IS NOT NULL THEN 'feed' WHEN s.n > 0 THEN 'stats' ELSE 'none' END AS restored_from,
+       o.feed_id AS restored_feed_id, CASE WHEN o.feed_id IS NOT NULL THEN 1 ELSE coalesce(s.n, 0) END AS restored_rows
+FROM (SELECT * FROM v WHERE pos = 1 AND faulty) AS v
+LEFT JOIN (SELECT * FROM v WHERE own = 1 AND NOT faulty) AS o USING (year, month, carrier, airport)
+LEFT JOIN s USING (year, month, carrier, airport)"""
+
 _MERGED = f"""merged AS (
   SELECT {q.STAT_LIST}, 'stats' AS origin FROM arrival_stats t WHERE NOT EXISTS (
     SELECT 1 FROM {q.LATEST_VERSIONS} AS c

@@ -10,7 +10,9 @@
   on-time rate against the previous year present.
 
 Each builder is one aggregate (partial aggregation before the shuffle) and,
-for the ranked tables, a distributed rank over the aggregated rows. Reports are
+for the ranked tables, a distributed rank over the aggregated rows. It takes Silver
+rows or, with ``over=partials``, their partial sums; jobs that store all four reports
+read Silver once for the sums and build every report from these. Reports are
 sorted by range, so stored files follow one another in order and no task ever
 holds a whole report.
 """
@@ -20,8 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators import kpis, partials
 from tarmac.operators.enrich import enrich
-from tarmac.operators.kpis import KPI_COLUMNS, cause_mix, kpi_summary, min_volume
+from tarmac.operators.kpis import KPI_COLUMNS, min_volume
 from tarmac.operators.ranking import global_rank, with_previous_change
 from tarmac.plans import sqltext as q
 from tarmac.sources.layers import read_table_at, write_table
@@ -45,27 +48,25 @@ YEARLY_TRENDS_COLUMNS = [
 ]
 
 
-def airline_performance(silver: DataFrame) -> DataFrame:
-    kpis = kpi_summary(silver, ["carrier", "carrier_name"])
-    ranked = global_rank(kpis, "avg_delay_per_flight", "performance_rank")
+def airline_performance(rows: DataFrame, over=kpis) -> DataFrame:
+    carriers = over.kpi_summary(rows, ["carrier", "carrier_name"])
+    ranked = global_rank(carriers, "avg_delay_per_flight", "performance_rank")
     return (
         ranked.select(*AIRLINE_PERFORMANCE_COLUMNS)
         .orderBy(F.col("performance_rank"), F.col("carrier").asc_nulls_first(), F.col("carrier_name").asc_nulls_first())
     )
 
 
-def delay_causes(silver: DataFrame) -> DataFrame:
+def delay_causes(rows: DataFrame, over=kpis) -> DataFrame:
     return (
-        cause_mix(silver, ["carrier_name"])
+        over.cause_mix(rows, ["carrier_name"])
         .orderBy(F.col("total_delay_mins").desc_nulls_last(), F.col("carrier_name").asc_nulls_first())
     )
 
 
-def airport_rankings(silver: DataFrame, min_flights: float = AIRPORT_MIN_FLIGHTS) -> DataFrame:
-    kpis = kpi_summary(
-        silver, ["airport", "airport_name"], extra={"_flights_raw": F.sum("arr_flights")}
-    )
-    busy = min_volume(kpis, min_flights)
+def airport_rankings(rows: DataFrame, over=kpis, min_flights: float = AIRPORT_MIN_FLIGHTS) -> DataFrame:
+    airports = over.kpi_summary(rows, ["airport", "airport_name"], extra={"_flights_raw": F.sum(over.FLIGHTS)})
+    busy = min_volume(airports, min_flights)
     ranked = global_rank(busy, "avg_delay_per_flight", "delay_rank", descending=True, dense=True)
     return (
         ranked.select(*AIRPORT_RANKINGS_COLUMNS)
@@ -73,10 +74,9 @@ def airport_rankings(silver: DataFrame, min_flights: float = AIRPORT_MIN_FLIGHTS
     )
 
 
-def yearly_trends(silver: DataFrame) -> DataFrame:
-    kpis = kpi_summary(silver, ["year"])
+def yearly_trends(rows: DataFrame, over=kpis) -> DataFrame:
     trends = with_previous_change(
-        kpis,
+        over.kpi_summary(rows, ["year"]),
         order_by="year",
         relative={"yoy_delay_change_pct": "avg_delay_per_flight"},
         absolute={"yoy_on_time_change": "avg_on_time_pct"},

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tarmac.operators.cleaning import filter_accounting as _filter_accounting
 from tarmac.plans import jobs
 from tarmac.plans import sqltext as q
-from tarmac.schemas import BRONZE_SCHEMA, DERIVED_COLUMNS, STAT_COLUMNS, STORED_SILVER_SCHEMA
+from tarmac.schemas import DERIVED_COLUMNS, STAT_COLUMNS
 from tarmac.sources.csv_export import read_export_files, write_export_files
-from tarmac.sources.layers import layer_summary, read_bronze, read_silver_years, write_year_partitions
+from tarmac.sources.layers import layer_summary, read_bronze, read_silver, read_silver_years, read_table_at, write_year_partitions
 from tarmac.sources.tables import arrival_csv_lines, arrival_feed, arrival_stats
 from tarmac.sources.workspace import layer_paths, new_run_dir
 
@@ -107,12 +107,24 @@ def silver_year_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reports_after_year_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored carrier ranking after delivered records replaced their years in Silver.
+
+    The reports follow from the reloaded years and the stored sums of all others.
+    """
+    paths = layer_paths(new_run_dir(spark, "report-reload"))
+    jobs.reload_years(spark, arrival_stats(spark, tables_dir), paths["silver"])
+    jobs.publish_gold(spark, paths["silver"], paths)
+    jobs.reload_reports(spark, arrival_feed(spark, tables_dir).select(*STAT_COLUMNS), paths)
+    return read_table_at(spark, paths["airline_performance"])
+
+
 def layer_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the raw and Silver layers, then describe each as read back."""
     paths = layer_paths(new_run_dir(spark, "readback"))
     jobs.refresh(spark, arrival_csv_lines(spark, tables_dir), paths, bronze=True, silver=True)
-    return layer_summary(spark, paths["bronze"], "bronze", BRONZE_SCHEMA).unionByName(
-        layer_summary(spark, paths["silver"], "silver", STORED_SILVER_SCHEMA)
+    return layer_summary(read_bronze(spark, paths["bronze"]), "bronze").unionByName(
+        layer_summary(read_silver(spark, paths["silver"]), "silver")
     )
 
 
@@ -138,6 +150,14 @@ SELECT count(*) AS rows_before,
        count(*) - count(*) FILTER (WHERE arr_flights > 0 AND NOT isnan(arr_flights)) AS rows_removed
 FROM arrival_stats"""
 
+REPORTS_AFTER_YEAR_RELOAD_SQL = f"""
+WITH old AS {q.silver_sql('arrival_stats')}, batch AS {q.silver_sql('arrival_feed')},
+silver AS (
+  SELECT * FROM old WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.year IS NOT DISTINCT FROM old.year)
+  UNION ALL SELECT * FROM batch)
+SELECT *, CAST(rank() OVER (ORDER BY avg_delay_per_flight) AS INTEGER) AS performance_rank
+FROM (SELECT carrier, carrier_name, {q.kpi_select()} FROM silver GROUP BY carrier, carrier_name) AS k"""
+
 _SILVER_COLUMNS = ", ".join(STAT_COLUMNS + DERIVED_COLUMNS)
 
 SILVER_YEAR_SLICE_SQL = q.with_silver(f"SELECT {_SILVER_COLUMNS} FROM silver WHERE year IN (2019, 2021)")

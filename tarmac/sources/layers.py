@@ -1,15 +1,13 @@
 """Stored layers: Parquet writes with the right overwrite semantics, and reads.
 
 * Unpartitioned tables (raw archive, reports) are replaced whole on each write,
-  so a rerun never adds rows.
+  as one atomic change: a write that fails leaves the old table as it was, and a
+  rerun never adds rows. See :mod:`tarmac.sources.versions`.
 * Silver is partitioned by year and written with dynamic partition overwrite:
   only the years present in the batch are replaced, the others stay as they
   were. A null year lands in Spark's default partition folder.
 * Every read declares its schema, so an empty layer reads as an empty table
   instead of failing schema inference.
-
-Writes go through Spark's commit protocol: files appear only when the job
-commits, and a rerun of a stopped job overwrites what it left.
 """
 
 from __future__ import annotations
@@ -19,14 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac.schemas import BRONZE_SCHEMA, STORED_SILVER_SCHEMA
+from tarmac.sources.versions import current_path, write_version
 
 
 def write_table(df: DataFrame, path: str) -> int:
-    """Replace the table at ``path`` with ``df``; return the rows written."""
-    obs = Observation("table_write")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    """Replace the table at ``path`` with ``df``, or leave it as it was on failure; return the rows written."""
+    return write_version(df, path)
 
 
 def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> int:
@@ -59,10 +55,9 @@ def write_year_partitions(df: DataFrame, path: str, replace_all: bool = False) -
 
 
 def read_table_at(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """The current rows of a table that ``write_table`` stored; a missing table is an error."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(current_path(spark, path))
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
@@ -77,7 +72,7 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     table; a path that doesn't exist is an error, so a mistyped path never
     passes for an empty layer.
     """
-    return read_table_at(spark, path, STORED_SILVER_SCHEMA)
+    return spark.read.schema(STORED_SILVER_SCHEMA).parquet(path)
 
 
 def read_silver_years(spark: SparkSession, path: str, years) -> DataFrame:
@@ -94,13 +89,11 @@ def read_silver_years(spark: SparkSession, path: str, years) -> DataFrame:
     return silver.where(F.col("year").isin(years))
 
 
-def layer_summary(spark: SparkSession, path: str, layer: str, schema: StructType | None = None) -> DataFrame:
+def layer_summary(rows: DataFrame, layer: str) -> DataFrame:
     """Row count, column count and column names of a stored layer, as read back."""
-    df = read_table_at(spark, path, schema)
-    names = ",".join(df.columns)
-    return df.agg(F.count(F.lit(1)).alias("rows_read")).select(
+    return rows.agg(F.count(F.lit(1)).alias("rows_read")).select(
         F.lit(layer).alias("layer"),
         "rows_read",
-        F.lit(len(df.columns)).cast("int").alias("column_count"),
-        F.lit(names).alias("column_names"),
+        F.lit(len(rows.columns)).cast("int").alias("column_count"),
+        F.lit(",".join(rows.columns)).alias("column_names"),
     )

@@ -45,6 +45,7 @@ def layer_paths(run_dir: str) -> dict[str, str]:
     return {
         "bronze": posixpath.join(run_dir, "bronze"),
         "silver": posixpath.join(run_dir, "silver"),
+        "report_sums": posixpath.join(run_dir, "gold", "_report_sums"),
         "airline_performance": posixpath.join(run_dir, "gold", "airline_performance"),
         "delay_causes": posixpath.join(run_dir, "gold", "delay_causes"),
         "airport_rankings": posixpath.join(run_dir, "gold", "airport_rankings"),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tarmac.plans import jobs
 from tarmac.schemas import CSV_LINES_SCHEMA
 from tarmac.sources.csv_export import EXPECTED_HEADER
-from tarmac.sources.layers import read_silver, read_silver_years, write_year_partitions
+from tarmac.sources.layers import read_silver, read_silver_years, read_table_at, write_year_partitions
+from tarmac.sources.versions import current_path, exists
 from tarmac.sources.workspace import layer_paths
 
 # Year, carrier, airport, flights, del15, cancelled, delay (month 1).
@@ -40,7 +41,8 @@ def paths(tmp_path):
 
 
 def _stored(spark, path):
-    return sorted(tuple(r) for r in spark.read.parquet(path).drop("ingested_at", "pipeline_ts").collect())
+    folder = current_path(spark, path) if exists(spark, f"{path}/_current") else path
+    return sorted(tuple(r) for r in spark.read.parquet(folder).drop("ingested_at", "pipeline_ts").collect())
 
 
 def test_rerun_gives_the_same_rows(spark, paths):
@@ -79,7 +81,7 @@ def test_partial_batch_replaces_only_its_years(spark, paths):
 def test_null_year_gets_default_partition_and_sorts_first(spark, paths):
     jobs.refresh(spark, _lines(spark, FX + [(None, "P", "AAA", 10, 1, 0, 50)]), paths)
     assert any("__HIVE_DEFAULT_PARTITION__" in d for d in os.listdir(paths["silver"]))
-    trends = spark.read.parquet(paths["yearly_trends"]).orderBy(F.col("year").asc_nulls_first()).collect()
+    trends = read_table_at(spark, paths["yearly_trends"]).orderBy(F.col("year").asc_nulls_first()).collect()
     assert trends[0]["year"] is None and len(trends) == 4
 
 
@@ -119,7 +121,7 @@ def test_restart_after_a_failed_write_matches_one_run(spark, paths, tmp_path):
     once = jobs.refresh(spark, _lines(spark, FX), layer_paths(str(tmp_path / "once")))
     run_id = "r1"
     jobs.refresh(spark, _lines(spark, FX), paths, bronze=True, run_id=run_id)
-    silver = jobs.silver_from_bronze(spark.read.parquet(paths["bronze"]))
+    silver = jobs.silver_from_bronze(read_table_at(spark, paths["bronze"]))
     failing = silver.withColumn(
         "year", F.when(F.col("carrier") == "R", F.raise_error(F.lit("stop"))).otherwise(F.col("year"))
     )
@@ -188,11 +190,11 @@ def test_missing_silver_never_empties_reports(spark, tmp_path):
     stats = arrival_stats(spark, tables("sf0.001"))
     jobs.reload_years(spark, stats, paths["silver"])
     jobs.publish_gold(spark, paths["silver"], paths)
-    before = spark.read.parquet(paths["airline_performance"]).count()
+    before = read_table_at(spark, paths["airline_performance"]).count()
     lines = arrival_csv_lines(spark, tables("sf0.001"))
     with pytest.raises(AnalysisException):
         jobs.refresh(spark, lines, paths | {"silver": str(tmp_path / "mistyped")}, gold=True)
-    assert spark.read.parquet(paths["airline_performance"]).count() == before > 0
+    assert read_table_at(spark, paths["airline_performance"]).count() == before > 0
     empty = str(tmp_path / "empty")
     jobs.reload_years(spark, stats.limit(0), empty)
     assert read_silver(spark, empty).count() == 0

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck_rows, rows_of, same_rows, tables
-from tarmac.plans import analytics, feed, gold, quality, refresh, reports, streams
+from tarmac.plans import analytics, comparisons, feed, gold, quality, refresh, reports, streams
 
 CASES = {
     "airline_performance": (gold.airline_performance_from_tables, gold.AIRLINE_PERFORMANCE_SQL),
@@ -57,6 +57,14 @@ CASES = {
     "feed_duplicate_report": (feed.feed_duplicate_report, feed.FEED_DUPLICATE_REPORT_SQL),
     "revision_impact": (feed.revision_impact, feed.REVISION_IMPACT_SQL),
     "feed_delivery_lag": (feed.feed_delivery_lag, feed.FEED_DELIVERY_LAG_SQL),
+    "stats_version_history": (feed.stats_version_history, feed.STATS_VERSION_HISTORY_SQL),
+    "stats_as_of": (feed.stats_as_of, feed.STATS_AS_OF_SQL),
+    "delivery_file_withdrawal": (feed.delivery_file_withdrawal, feed.DELIVERY_FILE_WITHDRAWAL_SQL),
+    "carrier_peer_comparison": (comparisons.carrier_peer_comparison, comparisons.CARRIER_PEER_COMPARISON_SQL),
+    "delay_change_drivers": (comparisons.delay_change_drivers, comparisons.DELAY_CHANGE_DRIVERS_SQL),
+    "region_city_rollup": (comparisons.region_city_rollup, comparisons.REGION_CITY_ROLLUP_SQL),
+    "severe_delay_episodes": (comparisons.severe_delay_episodes, comparisons.SEVERE_DELAY_EPISODES_SQL),
+    "reports_after_year_reload": (refresh.reports_after_year_reload, refresh.REPORTS_AFTER_YEAR_RELOAD_SQL),
     "worst_records": (reports.worst_records, reports.WORST_RECORDS_SQL),
     "top_carriers": (reports.top_carriers, reports.TOP_CARRIERS_SQL),
     "top_cause_mix": (reports.top_cause_mix, reports.TOP_CAUSE_MIX_SQL),
