@@ -36,7 +36,7 @@ BLOCK, DOCUMENT = 1 << 15, 64
 COLUMNS = 1 << 12
 
 #: Words end at ASCII white space.
-LETTERS = letter_table(b"\x00 \t\n\x0b\x0c\r")
+LETTERS = letter_table(b" \t\n\x0b\x0c\r")
 
 _SIGNATURE = (
     StructType().add("n", IntegerType()).add("set_a", LongType()).add("set_b", LongType()).add("bands", ArrayType(LongType()))

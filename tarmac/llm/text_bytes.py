@@ -16,16 +16,17 @@ BLOCK = 1 << 20
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
-_SYMBOLS = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.int64).astype(_U)
-_SYMBOLS[0] = 0
+#: One value per byte, and 0 for what separates words.
+_SYMBOLS = np.append(np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.int64), 0).astype(_U)
+_SEPARATOR = 256
 _powers = [np.ones(1, _U), np.ones(1, _U)]
 
 
 def letter_table(separators: bytes) -> np.ndarray:
-    """For each byte its value with A to Z lower-cased, or 0 if it separates words."""
-    table = np.arange(256, dtype=np.uint8)
+    """For each byte its value with A to Z lower-cased, or 256 if it separates words."""
+    table = np.arange(256, dtype=np.uint16)
     table[65:91] += 32
-    table[list(separators)] = 0
+    table[list(separators)] = _SEPARATOR
     return table
 
 
@@ -66,7 +67,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def run_hashes(data: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A hash of the bytes from each position in ``first`` up to the next; zero bytes at an end don't count."""
+    """A hash of the bytes from each position in ``first`` up to the next; separators at an end don't count."""
     if not len(first):
         return np.empty(0, _U)
     power, inverse = powers(len(data))
@@ -76,7 +77,7 @@ def run_hashes(data: np.ndarray, first: np.ndarray) -> np.ndarray:
 def word_hashes(data: np.ndarray, ends: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, in order, and where each text's words begin (and the last one's end)."""
     folded = letters[data]
-    inside = folded != 0
+    inside = folded != _SEPARATOR
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     starts = ends[:-1][np.diff(ends) > 0]

@@ -49,7 +49,8 @@ def _texts() -> list[str | None]:
         words = text.split(" ")
         words[len(words) // 2] = "changed"
         texts += [text, " ".join(words)]
-    return texts
+    nul = "one two\x00 three \x00four five\x00six seven eight nine"
+    return [*texts, "\x00", "abc\x00", "abc", "ab \x00", "ab ", nul, nul.replace("\x00", ""), nul.replace("\x00", " ")]
 
 
 @pytest.fixture(scope="module")
