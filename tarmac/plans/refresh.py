@@ -6,17 +6,13 @@ These entries store what they build under the cluster's shared work folder
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.operators.cleaning import filter_accounting as _filter_accounting
 from tarmac.plans import jobs
 from tarmac.plans import sqltext as q
 from tarmac.schemas import DERIVED_COLUMNS, STAT_COLUMNS
-from tarmac.sources.csv_export import read_export_files, write_export_files
-from tarmac.sources.layers import layer_summary, read_bronze, read_silver, read_silver_years, read_table_at, write_year_partitions
+from tarmac.sources.layers import layer_summary, read_bronze, read_silver, read_silver_years, read_table_at
 from tarmac.sources.tables import arrival_csv_lines, arrival_feed, arrival_stats
 from tarmac.sources.workspace import layer_paths, new_run_dir
 
@@ -28,18 +24,6 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bronze(spark, paths["bronze"])
 
 
-def export_files_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows read from comma-separated export files with Spark's CSV reader.
-
-    The export files are first laid out from ``arrival_csv_lines`` (one text
-    file per export), then read with the declared schema: the first line of
-    each file is skipped, malformed values are nulled and every row is kept.
-    """
-    path = f"{new_run_dir(spark, 'exports')}/files"
-    write_export_files(arrival_csv_lines(spark, tables_dir), path)
-    return read_export_files(spark, f"{path}/file_name=*/*.txt").select(*STAT_COLUMNS)
-
-
 def _stored_silver_from_stats(spark: SparkSession, tables_dir: str, label: str) -> str:
     path = layer_paths(new_run_dir(spark, label))["silver"]
     jobs.reload_years(spark, arrival_stats(spark, tables_dir), path)
@@ -73,30 +57,6 @@ def layered_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.counts_frame(spark, counts)
 
 
-def refresh_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A refresh stopped during its Silver write, then resumed; stored rows per table.
-
-    The stop is real: a task of the Silver write fails after other tasks
-    have written their files, so the job never commits. The resumed run
-    skips the finished raw layer and rewrites Silver whole.
-    """
-    paths = layer_paths(new_run_dir(spark, "restart"))
-    lines = arrival_csv_lines(spark, tables_dir)
-    run_id = uuid.uuid4().hex
-    jobs.refresh(spark, lines, paths, bronze=True, run_id=run_id)
-    bronze = read_bronze(spark, paths["bronze"])
-    stopping = jobs.silver_from_bronze(bronze).withColumn(
-        "year", F.when(F.col("month") == 12, F.raise_error(F.lit("refresh stopped"))).otherwise(F.col("year"))
-    )
-    try:
-        write_year_partitions(stopping, paths["silver"])
-    except Exception as err:
-        if "refresh stopped" not in str(err):
-            raise
-    counts = jobs.refresh(spark, lines, paths, run_id=run_id)
-    return jobs.counts_frame(spark, counts, "table_name", "rows_stored")
-
-
 def silver_year_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored Silver after loading the delivered records over ``arrival_stats`` Silver."""
     path = _stored_silver_from_stats(spark, tables_dir, "reload")

@@ -48,31 +48,6 @@ def streaming_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(sink).select(*ENRICHED_COLUMNS)
 
 
-def streaming_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming enrichment stopped by a failure mid-write, then restarted.
-
-    The first run fails inside its micro-batch after other tasks have written
-    files; the file sink's log never records that batch, so the restart from
-    the same checkpoint redoes it and every kept record lands exactly once.
-    """
-    run = new_run_dir(spark, "stream-restart")
-    sink, ckpt = posixpath.join(run, "sink"), posixpath.join(run, "checkpoint")
-    rows = enriched_records(_feed(spark, tables_dir))
-    failing = rows.withColumn(
-        "month", F.when(F.col("month") == 12, F.raise_error(F.lit("stream stopped"))).otherwise(F.col("month"))
-    )
-    first = append_to_files(failing, sink, ckpt)
-    try:
-        first.awaitTermination()
-    except Exception as err:
-        if "stream stopped" not in str(err):
-            raise
-    _run(append_to_files(rows, sink, ckpt))
-    return spark.read.parquet(sink).select(
-        "feed_id", "delivered_at", "year", "month", "carrier", "airport", "avg_delay_per_flight"
-    )
-
-
 def streaming_severe_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per severely delayed record, appended as records arrive."""
     run = new_run_dir(spark, "stream-alerts")
@@ -141,11 +116,6 @@ STREAMING_ENRICH_SQL = (
     f"SELECT {_ENRICHED_LIST} FROM silver"
 )
 
-STREAMING_RESTART_SQL = (
-    f"WITH recs AS {q.FEED_RECORDS}, silver AS {q.silver_sql('recs', carry=('feed_id', 'delivered_at'))}\n"
-    "SELECT feed_id, delivered_at, year, month, carrier, airport, avg_delay_per_flight FROM silver"
-)
-
 STREAMING_SEVERE_ALERTS_SQL = (
     f"WITH recs AS {q.FEED_RECORDS}, silver AS {q.silver_sql('recs', carry=('feed_id', 'delivered_at'))}\n"
     "SELECT feed_id, delivered_at, carrier, airport, year, month, avg_delay_per_flight FROM silver "

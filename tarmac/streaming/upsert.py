@@ -1,7 +1,7 @@
 """Merge each micro-batch into a table of current monthly records.
 
 Rows are stored by version, reporting year and month. A micro-batch rewrites
-only the months it touches: it reads their current rows, keeps per grain the
+only the months it touches: it reads their current rows (and no other folder), keeps per grain the
 record delivered last (ties to the larger id), and writes them as a new version.
 A log of one row per month and version, appended last, switches readers to it.
 A batch that stops before its log entry changes nothing, and replaying a batch
@@ -42,19 +42,27 @@ _TOTALS = "year int, month int, carrier string, grains long, flights double, del
 
 
 def _newest(rows: DataFrame, log: DataFrame) -> DataFrame:
-    """The ``rows`` of every month's newest version."""
-    newest = log.groupBy("year", "month").agg(F.max("version").alias("version"))
-    return rows.join(newest, ["version", "year", "month"], "left_semi")
+    """The ``rows`` of every month's newest version in ``log``.
 
+    There is one version per month, so the list is short. As a filter on the folder
+    names it keeps the scan away from all other months and versions.
+    """
+    newest = log.groupBy("year", "month").agg(F.max("version").alias("version")).collect()
+    place = F.concat_ws("/", "version", "year", "month")
+    return rows.where(place.isin([f"{r['version']}/{r['year']}/{r['month']}" for r in newest]))
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The current record of every grain merged so far."""
-    log = markers(spark, f"{table}/log", _LOG)
+
+def _current(spark: SparkSession, table: str, log: DataFrame | None) -> DataFrame:
     if log is None:
         return spark.createDataFrame([], StructType(_STORED)).select(*RECORD_COLUMNS)
     return _newest(spark.read.schema(_ROWS).parquet(f"{table}/rows"), log).select(*RECORD_COLUMNS)
 
 
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current record of every grain merged so far."""
+    return _current(spark, table, markers(spark, f"{table}/log", _LOG))
+
+
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
     """Grains, flights and delay minutes of the current records with flights, by year, month and carrier."""
     log = markers(spark, f"{table}/log", _LOG)
@@ -68,8 +76,8 @@ def merge_batch(batch: DataFrame, table: str, totals: bool = False) -> None:
     spark = batch.sparkSession
     incoming = with_grain(batch.select(*RECORD_COLUMNS))
     months = incoming.select("year", "month").distinct()
-    touched = read_current(spark, table).join(months, ["year", "month"], "left_semi").select(*RECORD_COLUMNS)
     log = markers(spark, f"{table}/log", _LOG)
+    touched = _current(spark, table, None if log is None else log.join(months, ["year", "month"], "left_semi"))
     version = 1 + (0 if log is None else log.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0])
     merged = _latest_per_grain(incoming.unionByName(touched)).withColumn("version", F.lit(version).cast("long"))
     (

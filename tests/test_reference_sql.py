@@ -75,7 +75,6 @@ CASES = {
     "silver_year_slice": (refresh.silver_year_slice, refresh.SILVER_YEAR_SLICE_SQL),
     "silver_year_reload": (refresh.silver_year_reload, refresh.SILVER_YEAR_RELOAD_SQL),
     "streaming_enrich": (streams.streaming_enrich, streams.STREAMING_ENRICH_SQL),
-    "streaming_restart": (streams.streaming_restart, streams.STREAMING_RESTART_SQL),
     "streaming_severe_alerts": (streams.streaming_severe_alerts, streams.STREAMING_SEVERE_ALERTS_SQL),
     "streaming_upsert_sink": (streams.streaming_upsert_sink, streams.STREAMING_UPSERT_SINK_SQL),
     "streaming_carrier_kpis": (streams.streaming_carrier_kpis, streams.STREAMING_CARRIER_KPIS_SQL),

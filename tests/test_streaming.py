@@ -14,7 +14,7 @@ from tarmac.operators.enrich import enrich
 from tarmac.sources.tables import arrival_feed
 from tarmac.streaming.enrich import ENRICHED_COLUMNS, append_to_files, enriched_records
 from tarmac.streaming.source import delivery_stream
-from tarmac.streaming.upsert import delivered_before_close, merge_batch, read_current, read_totals, upsert_stream
+from tarmac.streaming.upsert import _current, delivered_before_close, merge_batch, read_current, read_totals, upsert_stream
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +97,15 @@ def _totals_of(records):
     )
 
 
+def test_a_merge_reads_the_touched_months_only(spark, tmp_path):
+    table = str(tmp_path / "current")
+    merge_batch(arrival_feed(spark, tables("sf0.001")), table)
+    log = spark.read.parquet(f"{table}/log").where("year = 2022 and month = 5")
+    plan = _current(spark, table, log)._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "concat_ws(/, cast(version" in filters
+
+
 def test_running_totals_are_right_after_every_batch_and_a_replay(spark, tmp_path):
     table = str(tmp_path / "current")
     feed = arrival_feed(spark, tables("sf0.001"))
