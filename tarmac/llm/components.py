@@ -14,8 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes are longs. Nodes that are their own component are left out, as are
     links from a node to itself. Alternating star steps: every node hands its
     larger neighbours to the smallest node it knows, then every node hands its
-    smaller ones on. Each step is a minimum per node and a join, so a node with
-    any number of links is never gathered in one task, and the number of steps
+    smaller ones on. Each step is a minimum per node, combined before the shuffle, and a
+    join. A node with very many links makes one partition of the join large, which
+    adaptive execution splits. The number of steps
     grows with the logarithm of the graph's size. Each step is written to the
     shared folder, where a lost executor can't take it along.
     """
