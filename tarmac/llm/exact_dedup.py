@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tarmac.llm.store import column, restored, stored, whole_row
 
 #: Bytes of distinct texts in one hash table.
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 32 << 20
 
 _ENTRY_BYTES = 100
 _BATCH_BYTES = 8 << 20
