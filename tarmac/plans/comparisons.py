@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import comparisons, episodes, recovery, service_counts
+from tarmac.operators import comparisons, episodes, intervals, recovery, service_counts
 from tarmac.plans import sqltext as q
 from tarmac.plans.analytics import silver_rows
 from tarmac.sources.layers import read_table_at, write_table
@@ -17,6 +17,11 @@ def carrier_peer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.carrier_peer_comparison(silver_rows(spark, tables_dir))
 
 
+def carrier_delay_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's mean delay with a 95% interval, from redrawn airports."""
+    return intervals.carrier_delay_intervals(silver_rows(spark, tables_dir))
+
+
 def delay_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each year's change in delay per flight, split by carrier into own change and shift of flights."""
     return comparisons.delay_change_drivers(silver_rows(spark, tables_dir))

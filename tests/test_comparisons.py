@@ -11,6 +11,7 @@ import pytest
 from conftest import tables
 from tarmac.operators.comparisons import carrier_peer_comparison, delay_change_drivers
 from tarmac.operators.episodes import delay_level_shifts
+from tarmac.operators.intervals import carrier_delay_intervals
 from tarmac.plans import comparisons
 from tarmac.plans.analytics import silver_rows
 from tarmac.sources.tables import arrival_stats
@@ -133,3 +134,27 @@ def test_equal_rates_give_equal_peer_figures_and_effects_add_up(spark):
     for before, year in zip(years, years[1:], strict=False):
         assert effects[year] == pytest.approx(rates[year] - rates[before], abs=1e-9)
     silver.unpersist()
+
+
+def test_delay_intervals_hold_the_stated_percentiles(spark):
+    groups = defaultdict(lambda: defaultdict(list))
+    for r in silver_rows(spark, tables("sf0.01")).select("carrier", "airport", "avg_delay_per_flight").collect():
+        if None not in tuple(r):
+            groups[r[0]][r[1]].append(r[2])
+    found = {r["carrier"]: r for r in comparisons.carrier_delay_intervals(spark, tables("sf0.01")).collect()}
+    assert found.keys() == groups.keys()
+    rng = random.Random(9)
+    for carrier in sorted(groups)[:3]:
+        own, r = [(sum(x), len(x)) for x in groups[carrier].values()], found[carrier]
+        assert r["airports"] == len(own)
+        assert r["mean_delay"] == pytest.approx(sum(s for s, _ in own) / sum(n for _, n in own))
+        draws = [rng.choices(own, k=len(own)) for _ in range(20_000)]
+        means = [sum(s for s, _ in d) / sum(n for _, n in d) for d in draws]
+        for bound, share in ((r["low"], 0.025), (r["high"], 0.975)):
+            assert sum(m < bound for m in means) / len(means) <= share + 0.01
+            assert sum(m <= bound for m in means) / len(means) >= share - 0.01
+
+
+def test_one_airport_has_no_spread(spark):
+    silver = spark.createDataFrame([("A", "X", 3.25), ("A", "X", 4.5), ("B", None, 1.0)], "carrier string, airport string, avg_delay_per_flight double")
+    assert [tuple(r) for r in carrier_delay_intervals(silver).collect()] == [("A", 1, 3.875, 3.875, 3.875)]
