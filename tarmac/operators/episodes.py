@@ -6,8 +6,11 @@ service's months, whatever the number of raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from tarmac.functions.rounding import r0
 from tarmac.operators.services import calendar_rows, month_index, yyyymm
@@ -37,59 +40,54 @@ def severe_delay_episodes(silver: DataFrame) -> DataFrame:
     ).drop("run")
 
 
-def _running(values: Column) -> Column:
-    """0 and the sums of the first one, two, ... values."""
-    zero = F.array(F.lit(0.0))
-    return F.aggregate(values, zero, lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)))
-
-
-def level_spans(scaled: Column, min_months: int) -> Column:
-    """Where the cheapest cut of a series into spans begins a new one (0-based positions).
+def level_spans(values: np.ndarray, least: int) -> list[int]:
+    """Where the cheapest cut of a series into spans of ``least`` values or more begins each span.
 
     The cost is the squared deviation from each span's mean plus a penalty per span that
-    follows the series' own noise. ``best`` grows by the cheapest cut of the first 1, 2, ...
-    values; among equal costs, fewer spans and then earlier cuts win, which is the order in
-    which structs compare.
+    follows the series' own noise. Equal costs go to fewer spans, then to earlier cuts.
     """
-    n = F.size(scaled)
-    steps = F.zip_with(F.slice(scaled, 2, n), F.slice(scaled, 1, n - 1), lambda a, b: (a - b) * (a - b))
-    noise = F.aggregate(steps, F.lit(0.0), lambda total, x: total + x) / (2 * (n - 1))
-    series = F.struct(
-        _running(scaled).alias("sums"),
-        _running(F.transform(scaled, lambda x: x * x)).alias("squares"),
-        (2 * noise * F.log(n.cast("double"))).alias("penalty"),
-    )
-
-    def cheapest(of: Column, best: Column, end: Column) -> Column:
-        def cut(start: Column) -> Column:
-            def between(name: str) -> Column:
-                return F.get(of[name], end) - F.get(of[name], start)
-
-            cost = between("squares") - between("sums") * between("sums") / (end - start)
-            before = F.get(best, start)
-            # Rounding makes costs equal that differ by the order of additions only.
-            return F.struct(
-                F.round(before["cost"] + F.greatest(cost, F.lit(0.0)) + of["penalty"], 9).alias("cost"),
-                (before["spans"] + 1).alias("spans"),
-                F.concat(before["cuts"], F.array(start)).alias("cuts"),
+    n, spread = len(values), np.abs(values - values[0]).max()
+    if n < 2 * least or not 0 < spread < np.inf:
+        return [0]
+    # Distances from the first value in units of the widest one: the scale of the series doesn't matter.
+    scaled = (values - values[0]) / spread
+    sums, squares = (np.append(0.0, np.cumsum(x)) for x in (scaled, scaled**2))
+    penalty = (np.diff(scaled) ** 2).sum() / (n - 1) * np.log(n)
+    cost, cuts = np.full(n + 1, np.inf), {0: []}
+    cost[0] = 0.0
+    for end in range(least, n + 1):
+        start = np.arange(end - least + 1)
+        own = squares[end] - squares[start] - (sums[end] - sums[start]) ** 2 / (end - start)
+        # Rounding makes costs equal that differ by the order of additions only.
+        total = np.round(cost[start] + np.maximum(own, 0.0) + penalty, 9)
+        cost[end] = total.min()
+        _, cuts[end] = min((len(cuts[i]), [*cuts[i], i]) for i in np.flatnonzero(total == cost[end]).tolist())
+    return cuts[n]
+
+
+_SHIFTS = ArrayType(StructType().add("at", IntegerType()).add("delay_before", DoubleType()).add("delay_after", DoubleType()))
+
+
+def _shifts(least: int):
+    """The first month of every span but the first in a series of months, with the mean before and after."""
+
+    @F.arrow_udf(_SHIFTS)
+    def shifts(series: pa.Array) -> pa.Array:
+        found = []
+        for months in series:
+            at, values = (months.values.field(k).to_numpy(zero_copy_only=False) for k in ("at", "value"))
+            starts = level_spans(values, least)
+            means = [float(own.mean()) for own in np.split(values, starts[1:])]
+            found.append(
+                [
+                    {"at": int(at[start]), "delay_before": before, "delay_after": after}
+                    for start, before, after in zip(starts[1:], means, means[1:], strict=False)
+                ]
             )
+        kind = pa.struct([("at", pa.int32()), ("delay_before", pa.float64()), ("delay_after", pa.float64())])
+        return pa.array(found, pa.list_(kind))
 
-        starts = F.filter(F.sequence(F.lit(0), end - min_months), lambda s: F.get(best, s)["cost"].isNotNull())
-        return F.array_min(F.transform(starts, cut))
-
-    kind = "struct<cost:double,spans:int,cuts:array<int>>"
-    none, start = F.lit(None).cast(kind), F.struct(F.lit(0.0).alias("cost"), F.lit(0).alias("spans"), F.array().cast("array<int>").alias("cuts"))
-    too_short = F.concat(F.array(start.cast(kind)), F.array_repeat(none, min_months - 1))
-    found = F.transform(
-        F.array(series),
-        lambda of: F.element_at(
-            F.aggregate(
-                F.sequence(F.lit(min_months), n), too_short, lambda best, end: F.concat(best, F.array(cheapest(of, best, end).cast(kind)))
-            ),
-            -1,
-        )["cuts"],
-    )
-    return F.get(found, 0)
+    return shifts
 
 
 def delay_level_shifts(silver: DataFrame, min_months: int = 12) -> DataFrame:
@@ -108,25 +106,6 @@ def delay_level_shifts(silver: DataFrame, min_months: int = 12) -> DataFrame:
         monthly.groupBy(*_SERVICE)
         .agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("months"))
         .where(F.size("months") >= 2 * min_months)
-        .select(*_SERVICE, "months", F.col("months.value").alias("values"))
-    )
-    # Distances from the first value in units of the widest one: the scale of the series doesn't matter.
-    spread = F.array_max(F.transform("values", lambda x: F.abs(x - F.get("values", F.lit(0)))))
-    series = series.withColumn("spread", spread).where("spread > 0")
-    scaled = F.transform("values", lambda x: (x - F.get("values", F.lit(0))) / F.col("spread"))
-    cut = series.withColumn("scaled", scaled).withColumn("starts", level_spans(F.col("scaled"), min_months))
-    spans = cut.where(F.size("starts") > 1).withColumn("edges", F.concat("starts", F.array(F.size("values"))))
-
-    def mean(k: Column) -> Column:
-        first, end = F.get("edges", k), F.get("edges", k + 1)
-        return F.aggregate(F.slice("values", first + 1, end - first), F.lit(0.0), lambda total, x: total + x) / (end - first)
-
-    shifts = F.transform(
-        F.sequence(F.lit(1), F.size("starts") - 1),
-        lambda k: F.struct(
-            yyyymm(F.get("months", F.get("starts", k))["at"]).alias("shift_month"),
-            mean(k - 1).alias("delay_before"),
-            mean(k).alias("delay_after"),
-        ),
     )
-    return spans.select(*_SERVICE, F.inline(shifts))
+    found = series.select(*_SERVICE, F.explode(_shifts(min_months)("months")).alias("shift"))
+    return found.select(*_SERVICE, yyyymm(F.col("shift.at")).alias("shift_month"), "shift.delay_before", "shift.delay_after")
