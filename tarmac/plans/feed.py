@@ -125,14 +125,14 @@ def catch_up(spark: SparkSession, table: str, feed: DataFrame) -> None:
         merged = fo.upsert(read_version(spark, table, MERGED_SCHEMA), fo.latest_versions(delivered), keys=delivered)
         version = current_version(spark, table) + 1
         seen = fill_version(merged, table, version, merged=F.count_if(F.col("origin") == "feed"))
-        facts = {
-            "run_at": end,
+        counts = {
             "records_read": records,
             "replaced_rows": rows + seen["merged"] - seen["rows"],
             "merged_rows": seen["merged"],
             "table_rows": seen["rows"],
         }
-        switch_to(spark, table, version, facts, _RUN_FACTS)
+        facts = {name: F.lit(n).cast("long") for name, n in counts.items()}
+        switch_to(spark, table, version, run_at=F.lit(end).cast("timestamp"), **facts)
         rows = seen["rows"]
 
 

@@ -38,7 +38,8 @@ def version_log(spark: SparkSession, table: str, facts: str = "") -> DataFrame |
 def current_version(spark: SparkSession, table: str) -> int:
     """The number of the version readers see; 0 before the first."""
     found = version_log(spark, table)
-    return 0 if found is None else found.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+    last = None if found is None else found.orderBy(F.col("version").desc()).first()
+    return 0 if last is None else last["version"]
 
 
 def version_path(table: str, version: int) -> str:
@@ -70,10 +71,9 @@ def fill_version(df: DataFrame, table: str, version: int, partition_by: Sequence
     return seen.get
 
 
-def switch_to(spark: SparkSession, table: str, version: int, facts: dict | None = None, schema: str = "") -> None:
+def switch_to(spark: SparkSession, table: str, version: int, **facts: Column) -> None:
     """Let readers see ``version`` from now on, and store ``facts`` with it."""
-    columns = "version long" + (f", {schema}" if schema else "")
-    marker = spark.createDataFrame([(version, *(facts or {}).values())], columns).coalesce(1)
+    marker = spark.range(0, 1, 1, 1).select(F.lit(version).cast("long").alias("version"), *[c.alias(n) for n, c in facts.items()])
     marker.write.mode("append").parquet(posixpath.join(table, "_current"))
 
 
