@@ -25,14 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.store import column, stored
+from tarmac.llm.store import block_pairs, column, stored
 
 #: Vectors of a component that are compared with as many others at a time.
 BLOCK = 512
 
-#: Blocks of a large bucket that a task compares with all others.
-SHARE = 16
-
 _LINKS = ArrayType(StructType().add("a", LongType()).add("b", LongType()))
 
 
@@ -118,11 +115,10 @@ def _links_in_buckets(hashed: DataFrame, width: int, similarity: float, largest:
         crowded = hashed.join(dense, "id").select("id", "vector", F.lit(-1).cast("long").alias("bucket"), F.lit(n).cast("long").alias("members"))
     blocks = F.ceil(F.col("members") / BLOCK)
     packs = stored(
-        crowded.groupBy("bucket", F.ceil(blocks / SHARE).alias("shares"), F.pmod(F.xxhash64("id"), blocks).alias("block")).agg(pack),
+        crowded.groupBy("bucket", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).alias("block")).agg(pack),
         "dense-blocks",
     )
-    others = packs.select("bucket", F.col("block").alias("other_block"), F.col("pack").alias("other"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
-    pairs = packs.withColumn("share", F.pmod("block", "shares")).join(others, ["bucket", "share"]).where("block <= other_block")
+    pairs = block_pairs(packs, "bucket").where("block <= other_block")
     return found.union(pairs.select(F.explode(links("pack", "other")).alias("r")).select("r.*"))
 
 
@@ -210,13 +206,12 @@ def _components_of(
     members = distinct.join(labels.withColumnRenamed("node", "id"), "id")
     packs = stored(
         members.join(sizes, "component")
-        .groupBy("component", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
+        .groupBy("component", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
         .agg(F.collect_list(F.struct("id", "copies", "vector")).alias("pack")),
         "vector-blocks",
     )
-    others = packs.select("component", F.col("pack").alias("other"))
     counts = (
-        packs.join(others, "component")
+        block_pairs(packs, "component")
         .select(F.explode(F.arrays_zip(F.col("pack.id").alias("id"), _linked(width, similarity)("pack", "other").alias("links"))).alias("r"))
         .groupBy(F.col("r.id").alias("id"))
         .agg(F.sum("r.links").alias("links"))

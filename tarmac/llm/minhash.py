@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.store import column, fingerprint, restored, stored, whole_row
+from tarmac.llm.store import block_pairs, column, fingerprint, restored, stored, whole_row
 from tarmac.llm.text_bytes import blocks, letter_table, lists, mix, utf8, word_hashes
 
 #: Bands and bins per band: two sets of similarity 0.75 share no bucket once in 40,000 cases.
@@ -199,23 +199,22 @@ def _links_in_buckets(members: DataFrame, shingles: DataFrame, similarity: int,
             F.count(F.lit(1)).alias("members"),
             F.bit_xor(F.xxhash64("id")).alias("ids_a"),
             F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("ids_b"),
-            F.ceil(F.sum(F.col("n").cast("long") + DOCUMENT) / block).alias("parts"),
+            F.ceil(F.sum(F.col("n").cast("long") + DOCUMENT) / block).alias("blocks"),
         )
         .where("low < high")
         .groupBy("members", "ids_a", "ids_b")
-        .agg(F.min(F.struct("bucket", "parts")).alias("first"))
+        .agg(F.min(F.struct("bucket", "blocks")).alias("first"))
         .select("first.*")
     )
     packed = stored(
         members.join(mixed, "bucket")
         .join(shingles, "id")
-        .groupBy("bucket", F.pmod(F.xxhash64("id"), "parts").alias("part"))
-        .agg(F.collect_list(F.struct("id", "component", "shingles")).alias("sets")),
+        .groupBy("bucket", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+        .agg(F.collect_list(F.struct("id", "component", "shingles")).alias("pack")),
         "blocks",
     )
-    left, right = packed.alias("left"), packed.alias("right")
-    across = left.join(right, F.col("left.bucket") == F.col("right.bucket")).where("left.part < right.part")
-    compared = packed.select("sets").union(across.select(F.concat("left.sets", "right.sets")))
+    across = block_pairs(packed, "bucket").where("block < other_block")
+    compared = packed.select(F.col("pack").alias("sets")).union(across.select(F.concat("pack", "other")))
     edges = compared.select(F.explode(_edges("sets", F.lit(similarity))).alias("edge")).select("edge.*").distinct()
     return stored(edges, "near-links")
 

@@ -33,6 +33,24 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def block_pairs(packs: DataFrame, group: str, share: int = 16) -> DataFrame:
+    """Every block of a group (``block``, ``pack``) with every block of the same group (``other_block``, ``other``).
+
+    ``blocks`` is the number of blocks in the group, numbered from 0. The blocks on the
+    left are dealt over tasks, ``share`` at a time, and those on the right go to each of
+    these tasks. So a task's work grows with a group's size, not with its square.
+    """
+    shares = F.ceil(F.col("blocks") / share)
+    left = packs.select(group, "block", "pack", F.pmod("block", shares).alias("share"))
+    right = packs.select(
+        group,
+        F.col("block").alias("other_block"),
+        F.col("pack").alias("other"),
+        F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)).alias("share"),
+    )
+    return left.join(right, [group, "share"])
+
+
 def column(name: str) -> Column:
     """A column by its exact name, dots and spaces included."""
     return F.col("`" + name.replace("`", "``") + "`")
