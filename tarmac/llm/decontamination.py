@@ -1,7 +1,7 @@
 """Passages of benchmark items in training documents, found through a positional index.
 
 The index is a table with one row per document: for each word that any item
-uses, the places where the document has it. To find a window of words, the
+uses (and a few others), the places where the document has it. To find a window of words, the
 places of its rarest word give candidate starts, and the lists of its other
 words, moved by their offsets, are intersected with them, rarest first. What is
 left after the last list is an exact phrase. With some slack in the places the
@@ -10,6 +10,8 @@ same intersection gives proximity matches: passages with small changes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,7 +26,14 @@ LETTERS = letter_table(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x6
 #: Words of benchmark text searched for at a time.
 ITEM_WORDS = 500_000
 
+#: Places where a window may start that are looked at together.
+CANDIDATES = 1 << 20
+
+#: The index holds words whose leading hash bits, this many, some benchmark word has too.
+MARK_BITS = 24
+
 _POSTINGS = "n_words int, terms array<long>, ends array<int>, places array<int>"
+_NONE = np.empty(0, np.int64)
 _MATCHES = "spans array<struct<first:int,last:int>>, items array<string>, near_items array<string>"
 
 
@@ -39,8 +48,18 @@ def _item_words(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
     )
 
 
-def _postings(vocabulary: np.ndarray):
-    """Places of the ``vocabulary``'s words (sorted hashes) in each text."""
+def _marks(words: DataFrame) -> np.ndarray:
+    """A bit for every value of the leading hash bits, set if some word has it; 2 MB for any benchmark."""
+    term = words.select(F.explode("words").alias("term"))
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(term, {64 - MARK_BITS}) & 63 as int))")
+    rows = term.groupBy(F.shiftrightunsigned("term", 70 - MARK_BITS).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    marks = np.zeros(1 << (MARK_BITS - 6), np.int64)
+    marks[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return marks.view(np.uint64)
+
+
+def _postings(marks: np.ndarray):
+    """Places of the marked words in each text."""
 
     @F.arrow_udf(_POSTINGS)
     def postings(texts: pa.Array) -> pa.Array:
@@ -48,12 +67,13 @@ def _postings(vocabulary: np.ndarray):
         out = []
         for a, b in blocks(ends):
             hashes, cuts = word_hashes(data[ends[a] : ends[b]], ends[a : b + 1] - ends[a], LETTERS)
-            term = np.minimum(np.searchsorted(vocabulary, hashes), max(0, len(vocabulary) - 1))
-            used = np.flatnonzero(vocabulary[term] == hashes) if len(vocabulary) else np.empty(0, np.int64)
+            mark = hashes >> np.uint64(64 - MARK_BITS)
+            used = np.flatnonzero(marks[mark >> np.uint64(6)] >> (mark & np.uint64(63)) & np.uint64(1))
+            terms, term = np.unique(hashes[used], return_inverse=True)
             owner = np.searchsorted(cuts, used, "right") - 1
-            order = np.argsort(owner * len(vocabulary) + term[used], kind="stable")
-            used, owner = used[order], owner[order]
-            key = owner * len(vocabulary) + term[used]
+            key = owner * len(terms) + term
+            order = np.argsort(key, kind="stable")
+            used, owner, term, key = used[order], owner[order], term[order], key[order]
             new = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.empty(0, np.int64)
             rows = np.arange(b - a + 1)
             of_text, of_term = np.searchsorted(owner, rows), np.searchsorted(owner[new], rows)
@@ -62,7 +82,7 @@ def _postings(vocabulary: np.ndarray):
                 pa.StructArray.from_arrays(
                     [
                         pa.array(np.diff(cuts), pa.int32()),
-                        lists(vocabulary[term[used[new]]].view(np.int64), of_term, pa.int64()),
+                        lists(terms[term[new]].view(np.int64), of_term, pa.int64()),
                         lists(stops, of_term, pa.int32()),
                         lists(used - cuts[owner], of_text, pa.int32()),
                     ],
@@ -93,28 +113,28 @@ class _Windows:
         self.rows, self.owners = np.concatenate(rows), np.concatenate(owners)
         self.sizes = (self.rows >= 0).sum(1)
 
-    def found(self, keys: np.ndarray, width: int, slack: int) -> tuple[np.ndarray, np.ndarray]:
-        """Windows and start places that occur; ``keys`` are word number * width + place, sorted."""
+    def found(self, keys: np.ndarray, width: int, slack: int, portion: int = CANDIDATES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Windows and start places that occur, in portions; ``keys`` are word number * width + place, sorted."""
         bounds = np.searchsorted(keys, np.arange(len(self.terms) + 1) * width)
         often = np.append(np.diff(bounds), np.iinfo(np.int64).max)  # the last for -1
-        by_rarity = np.argsort(often[self.rows], 1, kind="stable")
-        window = np.flatnonzero(often[self.rows].min(1) > 0)
-        rarest = self.rows[window, by_rarity[window, 0]]
-        n = often[rarest]
-        window = np.repeat(window, n)
-        nth = np.arange(len(window)) - np.repeat(np.cumsum(n) - n, n)
-        start = keys[np.repeat(bounds[rarest], n) + nth] % width - by_rarity[window, 0]
-        if slack:
-            shifts = np.arange(-slack, slack + 1)
-            window, start = np.repeat(window, len(shifts)), (start[:, None] + shifts).ravel()
-        for k in range(1, self.length):
-            offset = by_rarity[window, k]
-            term = self.rows[window, offset]
-            least = term * width + start + offset - slack
-            at = np.minimum(np.searchsorted(keys, least), len(keys) - 1)
-            held = (term < 0) | ((keys[at] >= least) & (keys[at] <= least + 2 * slack))
-            window, start = window[held], start[held]
-        return window, start
+        held = np.flatnonzero(often[self.rows].min(1) > 0)
+        by_rarity = np.argsort(often[self.rows[held]], 1, kind="stable")
+        rarest = self.rows[held, by_rarity[:, 0]]
+        shifts = 2 * slack + 1
+        ends = np.cumsum(often[rarest] * shifts)
+        for first in range(0, int(ends[-1]) if len(ends) else 0, portion):
+            nth = np.arange(first, min(first + portion, ends[-1]))
+            row = np.searchsorted(ends, nth, "right")
+            place, shift = np.divmod(nth - ends[row] + often[rarest[row]] * shifts, shifts)
+            start = keys[bounds[rarest[row]] + place] % width - by_rarity[row, 0] + shift - slack
+            for k in range(1, self.length):
+                offset = by_rarity[row, k]
+                term = self.rows[held[row], offset]
+                least = term * width + start + offset - slack
+                at = np.minimum(np.searchsorted(keys, least), len(keys) - 1)
+                fits = (term < 0) | ((keys[at] >= least) & (keys[at] <= least + 2 * slack))
+                row, start = row[fits], start[fits]
+            yield held[row], start
 
 
 def _matches(windows: _Windows, slack: int):
@@ -122,6 +142,10 @@ def _matches(windows: _Windows, slack: int):
 
     @F.arrow_udf(_MATCHES)
     def matches(n_words: pa.Array, terms: pa.Array, ends: pa.Array, places: pa.Array) -> pa.Array:
+        parts = list(blocks(np.asarray(places.offsets).astype(np.int64))) or [(0, 0)]
+        return pa.concat_arrays([in_texts(*[x.slice(a, b - a) for x in (n_words, terms, ends, places)]) for a, b in parts])
+
+    def in_texts(n_words: pa.Array, terms: pa.Array, ends: pa.Array, places: pa.Array) -> pa.Array:
         n = len(n_words)
         gap = windows.length + 2 * slack + 1
         base = gap + np.append(0, np.cumsum(np.asarray(n_words).astype(np.int64) + gap))
@@ -138,17 +162,22 @@ def _matches(windows: _Windows, slack: int):
         keys = np.sort(keys[wanted])
         if not len(keys):
             keys = np.array([-1])
-        hit, start = windows.found(keys, width, 0)
-        near = windows.found(keys, width, slack) if slack else (hit[:0], start[:0])
-        last = start + windows.sizes[hit] - 1
+        spans, items, near = _NONE, _NONE, _NONE
+        for window, start in windows.found(keys, width, 0):
+            spans = np.union1d(spans, start * (windows.length + 1) + windows.sizes[window])
+            items = np.union1d(items, found_items(window, start, base, n))
+        for window, start in windows.found(keys, width, slack) if slack else ():
+            near = np.union1d(near, found_items(window, start, base, n))
+        start, size = np.divmod(spans, windows.length + 1)
         return pa.StructArray.from_arrays(
-            [_spans(start, last, base, n), found_items(hit, start, base, n), found_items(*near, base, n)],
-            ["spans", "items", "near_items"],
+            [_spans(start, start + size - 1, base, n), names(items, n), names(near, n)], ["spans", "items", "near_items"]
         )
 
-    def found_items(window: np.ndarray, start: np.ndarray, base: np.ndarray, n: int) -> pa.Array:
+    def found_items(window: np.ndarray, start: np.ndarray, base: np.ndarray, n: int) -> np.ndarray:
         owner = np.clip(np.searchsorted(base, start, "right") - 1, 0, n - 1)
-        pairs = np.unique(owner * len(windows.items) + windows.owners[window])
+        return owner * len(windows.items) + windows.owners[window]
+
+    def names(pairs: np.ndarray, n: int) -> pa.Array:
         doc, item = np.divmod(pairs, len(windows.items))
         return lists(windows.items[item], np.searchsorted(doc, np.arange(n + 1)), pa.string())
 
@@ -191,13 +220,13 @@ def benchmark_matches(
     benchmark or table gives no matches. Input columns with the names of the
     results are replaced.
 
-    Documents are never shuffled. The benchmark is the query set: its distinct
-    words (8 bytes each) go to every task, its text in blocks of a fixed size.
+    Documents are never shuffled. The benchmark is the query set: its text goes to
+    every task in blocks of a fixed size. Tasks look at a bounded number of candidate
+    places at a time, however common the words are.
     """
     keep = docs.columns if keep is None else keep
     words = stored(_item_words(benchmark, item_id, item_text), "benchmark-words")
-    terms = words.select(F.explode("words").alias("term")).distinct().toPandas()["term"].to_numpy(np.int64)
-    postings = _postings(np.sort(terms.view(np.uint64)))
+    postings = _postings(_marks(words))
     index = stored(
         docs.select(whole_row(docs.select(*[column(c) for c in keep])), postings(column(text)).alias("postings")), "word-index"
     )

@@ -123,6 +123,38 @@ def test_benchmark_passages_are_found_word_by_word(spark, docs, none, rows):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_very_common_words_are_found(spark):
+    """Texts and items of two words only, so that nearly every place is a candidate."""
+    rng = random.Random(12)
+    make = lambda n: " ".join(rng.choices(["the", "of"], k=n))
+    texts = [make(n) for n in (900, 40, 12, 0, 300)] + ["the " * 500]
+    items = [make(60) for _ in range(6)] + ["the " * 40, "of", "of the of"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    windows = [(i, w[k : k + 13]) for i, w in enumerate(x.split() for x in items) for k in range(max(1, len(w) - 12))]
+    for r in decontamination.benchmark_matches(table, benchmark).collect():
+        words, hit, own = texts[r["doc_id"]].split(), set(), set()
+        for item, window in windows:
+            for i in range(len(words) - len(window) + 1):
+                if words[i : i + len(window)] == window:
+                    hit |= set(range(i, i + len(window)))
+                    own.add(str(item))
+        assert (r["n_hit"], set(r["items"])) == (len(hit), own)
+
+
+def test_portions_of_candidates_lose_no_match():
+    rng = np.random.default_rng(13)
+    text, items = rng.integers(0, 2, 400), [rng.integers(0, 2, n) for n in (30, 3, 9)]
+    windows = decontamination._Windows(["a", "b", "c"], items, 5)
+    width = 500
+    keys = np.sort(text * width + 10 + np.arange(400))
+    fits = lambda row, at: all(at + k < 400 and text[at + k] == word for k, word in enumerate(row) if word >= 0)
+    expected = {(w, 10 + at) for w, row in enumerate(windows.rows) for at in range(400) if fits(row, at)}
+    for portion in (1, 97, decontamination.CANDIDATES):
+        found = [(w, at) for part in windows.found(keys, width, 0, portion) for w, at in zip(*map(np.ndarray.tolist, part), strict=True)]
+        assert len(found) == len(expected) and set(found) == expected
+
+
 def test_near_duplicates_equal_all_pairs(docs, none, rows):
     sets = {}
     for r in rows:
