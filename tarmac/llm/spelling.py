@@ -51,13 +51,23 @@ def _with_signatures(words: DataFrame, edge: int) -> DataFrame:
     return split.select("word", F.explode(F.array(*keys)).alias("key"))
 
 
+def _shuffled(words: DataFrame) -> DataFrame:
+    """``words`` as the side of a join that is never broadcast.
+
+    Vocabularies grow with the texts. Their compressed files, and the keys made from each
+    word, take many times the memory that the planner expects, and a broadcast table has
+    to fit the driver.
+    """
+    return words.hint("merge")
+
+
 def near_pairs(words: DataFrame, min_length: int = 1) -> DataFrame:
     """Each pair ``a`` < ``b`` of the distinct ``word`` values that one inserted, deleted or replaced letter tells apart.
 
     ``min_length`` is the length of the shortest word; the longer, the fewer candidates.
     """
     keys = _with_signatures(words, min_length // 2)
-    pairs = keys.withColumnRenamed("word", "a").join(keys.withColumnRenamed("word", "b"), "key")
+    pairs = keys.withColumnRenamed("word", "a").join(_shuffled(keys.withColumnRenamed("word", "b")), "key")
     return pairs.where((F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1)).select("a", "b").distinct()
 
 
@@ -79,13 +89,13 @@ def word_forms(words: DataFrame, min_length: int = 6, min_count: int = 5, ratio:
         "word-counts",
     )
     pairs = stored(near_pairs(counts, min_length), "near-words")
-    near = pairs.union(pairs.select("b", "a")).toDF("word", "other").join(counts.toDF("other", "other_n"), "other")
+    near = pairs.union(pairs.select("b", "a")).toDF("word", "other").join(_shuffled(counts.toDF("other", "other_n")), "other")
     best = near.groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("less"), "other")).alias("best")
     )
     is_form = -F.col("best.less") >= ratio * F.col("n")
     forms = stored(
-        counts.join(best, "word", "left").select(
+        counts.join(_shuffled(best), "word", "left").select(
             "word",
             "n",
             F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
@@ -94,7 +104,7 @@ def word_forms(words: DataFrame, min_length: int = 6, min_count: int = 5, ratio:
         ),
         "word-forms",
     )
-    return forms.join(_roots(forms), "word", "left").select(
+    return forms.join(_shuffled(_roots(forms)), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 
@@ -104,6 +114,6 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = forms.where(F.col("form").isNotNull()).select("word", F.col("form").alias("root"))
     while True:
         later = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        if roots.join(later, "root", "left_semi").isEmpty():
+        if roots.join(_shuffled(later), "root", "left_semi").isEmpty():
             return roots
-        roots = stored(roots.join(later, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "word-roots")
+        roots = stored(roots.join(_shuffled(later), "root", "left").select("word", F.coalesce("next", "root").alias("root")), "word-roots")

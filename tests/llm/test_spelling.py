@@ -65,6 +65,16 @@ def test_short_words_pair_up_too(spark):
     assert {tuple(r) for r in found.collect()} == {(a, b) for a in words for b in words if a < b and _one_apart(a, b)}
 
 
+def test_vocabularies_are_never_broadcast(spark, capsys):
+    # Small enough for the planner to broadcast either side if it were free to.
+    counts = spark.createDataFrame([("letter", 25), ("lettre", 5), ("leter", 5)], "word string, n long")
+    words = counts.select(F.explode(F.array_repeat("word", F.col("n").cast("int"))).alias("word"))
+    for found in (spelling.near_pairs(counts), spelling.word_forms(words, min_length=5)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_no_words(spark):
     assert spelling.word_forms(spark.createDataFrame([], "word string")).count() == 0
 
