@@ -89,17 +89,27 @@ def without_file(feed: DataFrame, file_name: str) -> DataFrame:
     )
 
 
+def without_grains(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` without those of the grains in ``keys``; rows with a null grain part stay.
+
+    Only rows of the months in ``keys`` take part in the join on the whole grain, which
+    shuffles them once ``keys`` is large. All others are copied as they are.
+    """
+    month = ["year", "month"]
+    months = F.broadcast(keys.select(*month).distinct())
+    reached = rows.join(months, month, "left_semi").join(keys.select(*GRAIN_COLUMNS), GRAIN_COLUMNS, "left_anti")
+    return rows.join(months, month, "left_anti").select(*rows.columns).unionByName(reached)
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Replace target rows of each source grain by the source row; insert the rest.
 
     Target rows with a null grain part never match. ``origin`` tells kept
     target rows (``stats``) from source rows (``feed``). The anti join is
     taken over ``keys`` if given: any table with the grains of ``source``, copies
-    allowed, that is cheaper to read. It is planned by Spark: broadcast when the source proves small at run time,
-    otherwise a shuffle join that adaptive execution splits on skew.
+    allowed, that is cheaper to read.
     """
-    keys = (keys if keys is not None else source).select(*GRAIN_COLUMNS)
-    kept = target.select(*STAT_COLUMNS).join(keys, GRAIN_COLUMNS, "left_anti").select(*STAT_COLUMNS)
+    kept = without_grains(target.select(*STAT_COLUMNS), keys if keys is not None else source)
     return kept.withColumn("origin", F.lit("stats")).unionByName(
         source.select(*STAT_COLUMNS).withColumn("origin", F.lit("feed"))
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of, same_rows, tables
-from tarmac.operators.feed import latest_versions
+from tarmac.operators.feed import latest_versions, upsert
 from tarmac.plans import feed as fp
 from tarmac.plans import jobs
 from tarmac.schemas import STAT_COLUMNS
@@ -83,6 +84,25 @@ def test_a_delivery_at_new_year_belongs_to_the_run_at_that_moment(spark, tmp_pat
     assert [r[0] for r in fp.run_log(spark, table).selectExpr("unix_seconds(run_at)").collect()] == [int(_utc(2022, 1, 1).timestamp())]
 
 
+def test_a_merge_shuffles_only_rows_of_delivered_months(spark, capsys):
+    months = [(2020, 1), (2020, 2), (2021, 1), (None, 1), (2021, None)]
+    rows = [(y, m, c, a) for y, m in months for c in ("AA", "BB", None) for a in ("X", "Y", None)] * 2
+    table = spark.createDataFrame(rows, "year int, month int, carrier string, airport string")
+    table = table.select(*[F.col(c) if c in table.columns else F.lit(None).alias(c) for c in STAT_COLUMNS])
+    delivered = table.where("(year = 2020 and month = 2 and carrier = 'AA') or year is null or carrier is null").distinct()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the deliveries were many
+    try:
+        merged = upsert(table, delivered)
+        merged.explain()
+        assert re.search(r"BroadcastHashJoin \[year#\d+, month#\d+\], .*LeftAnti", capsys.readouterr().out)
+        kept = [tuple(r) for r in merged.where("origin = 'stats'").select("year", "month", "carrier", "airport").collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    replaced = {(2020, 2, "AA", "X"), (2020, 2, "AA", "Y")}
+    assert sorted(kept, key=repr) == sorted((r for r in rows if r not in replaced), key=repr)
+
+
 def test_withdrawing_a_file_equals_a_merge_without_it(spark, tmp_path):
     feed, stats = arrival_feed(spark, tables(SF)), arrival_stats(spark, tables(SF))
     table, name = _stats_table(spark, str(tmp_path / "stats")), fp.largest_file(feed)
