@@ -176,8 +176,11 @@ def withdraw_file(spark: SparkSession, table: str, feed: DataFrame, stats: DataF
     record of the other files back, else its rows of ``stats``, else none. The table
     changes at once, and withdrawing the file again changes nothing.
     """
-    taken = fo.without_file(feed, file_name)
-    kept = read_version(spark, table, MERGED_SCHEMA).join(taken, GRAIN_COLUMNS, "left_anti")
+    # Stored, as one file's records are few: joins with them then need no shuffle of whole tables.
+    found, place = fo.without_file(feed, file_name), new_run_dir(spark, "withdrawn")
+    found.write.parquet(place)
+    taken = spark.read.schema(found.schema).parquet(place)
+    kept = fo.without_grains(read_version(spark, table, MERGED_SCHEMA), taken)
     from_feed = taken.where(F.col("restored").isNotNull())
     rest = [c for c in STAT_COLUMNS if c not in GRAIN_COLUMNS]
     back = from_feed.select(*GRAIN_COLUMNS, *[f"restored.{c}" for c in rest]).withColumn("origin", F.lit("feed"))

@@ -103,6 +103,14 @@ def test_a_merge_shuffles_only_rows_of_delivered_months(spark, capsys):
     assert sorted(kept, key=repr) == sorted((r for r in rows if r not in replaced), key=repr)
 
 
+def test_a_withdrawal_works_out_the_faulty_records_once(spark, tmp_path):
+    feed, stats = arrival_feed(spark, tables(SF)), arrival_stats(spark, tables(SF))
+    table = _stats_table(spark, str(tmp_path / "stats"))
+    fp.merge_deliveries(spark, table, feed)
+    replaced = fp.withdraw_file(spark, table, feed, stats, fp.largest_file(feed))
+    assert not set(feed.inputFiles()) & set(replaced.inputFiles())
+
+
 def test_withdrawing_a_file_equals_a_merge_without_it(spark, tmp_path):
     feed, stats = arrival_feed(spark, tables(SF)), arrival_stats(spark, tables(SF))
     table, name = _stats_table(spark, str(tmp_path / "stats")), fp.largest_file(feed)
