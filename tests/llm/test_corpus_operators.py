@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -293,6 +295,32 @@ def test_repeated_strings_are_removed_exactly(docs, none, rows):
     assert suffix_dedup.remove_repeats(none).count() == 0
 
 
+def test_repeated_strings_in_long_texts(spark):
+    rng = random.Random(11)
+    shared, *own = ("".join(rng.choices("abcdefgh", k=n)) for n in (300_000, 150_000, 70_001, 400))
+    texts = [f"{own[0]}0{shared}1", f"2{shared}3{own[1]}", f"{own[2]}4", "no" * 200_000]
+    kept = [f"{own[0]}01", f"23{own[1]}", f"{own[2]}4", ""]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in suffix_dedup.remove_repeats(table).collect():
+        text, left = texts[r["doc_id"]], kept[r["doc_id"]]
+        assert (r["n_bytes"], r["n_removed"], r["n_spans"]) == (len(text), len(text) - len(left), r["doc_id"] != 2)
+        assert r["kept_sha256"] == hashlib.sha256(left.encode()).hexdigest()
+
+
+def test_repeated_strings_are_sought_in_little_memory():
+    rng = random.Random(12)
+    long = rng.randbytes(1_500_000).hex()
+    short = [long[i : i + 3000] for i in range(0, len(long), 3000)]
+    runs, windows = suffix_dedup._runs(400).func, suffix_dedup._window_hashes(400).func
+    few = pa.array([[{"first": 5, "last": 9}]])
+    for work, *columns in ((runs, pa.array([long])), (runs, pa.array(short)), (windows, pa.array([long]), few)):
+        tracemalloc.start()
+        work(*columns)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 40 << 20
+
+
 def test_shared_passages_are_found_and_one_copy_stays(spark, none):
     rng = random.Random(8)
     passage = " ".join(_words(rng, 60, "shared"))
